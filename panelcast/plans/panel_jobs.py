@@ -168,3 +168,72 @@ def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_feature_table(spark, base_dir)
+
+
+TARGET_TABLE_SQL = """
+WITH members AS (
+  SELECT series_id, row_number() OVER (ORDER BY series_id) AS member
+  FROM price_sheet ORDER BY series_id LIMIT 3
+),
+sheet AS (
+  SELECT series_id, COLUMNS('^m_') FROM price_sheet WHERE series_id IN (SELECT series_id FROM members)
+),
+long AS (
+  SELECT series_id, CAST(strptime(substr(month_col, 3), '%Y_%m_%d') AS DATE) AS month_end, price
+  FROM (FROM sheet UNPIVOT INCLUDE NULLS (price FOR month_col IN (COLUMNS('^m_'))))
+),
+filled AS (
+  SELECT series_id, month_end,
+         last_value(price IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY month_end
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price
+  FROM long
+),
+kept AS (SELECT * FROM filled WHERE month_end >= DATE '2016-01-31'),
+r AS (
+  SELECT series_id, month_end, price,
+         CASE WHEN lag(price) OVER (PARTITION BY series_id ORDER BY month_end) <> 0
+              THEN price / lag(price) OVER (PARTITION BY series_id ORDER BY month_end) - 1 END AS ret
+  FROM kept
+),
+idx AS (
+  SELECT month_end, round_even(coalesce(sum(ret), 0) / 3 * 10000, 0) / 10000 + 0.0 AS index,
+         list(price ORDER BY m.member) AS member_prices
+  FROM r JOIN members m USING (series_id) GROUP BY month_end
+)
+SELECT month_end, index, CAST(CASE WHEN index > 0 THEN 1 ELSE 0 END AS INTEGER) AS target, member_prices FROM idx
+"""
+
+_MONTHLY_SENTIMENT_SQL = """
+  WITH v AS (
+    SELECT story_id, upper(trim(ticker)) AS ticker, created, scored_at,
+           CASE WHEN regexp_matches(trim(reply, ' ' || chr(9) || chr(10) || chr(13)), '^0*[0-2]$')
+                THEN CAST(trim(reply, ' ' || chr(9) || chr(10) || chr(13)) AS INTEGER) END AS label
+    FROM scores WHERE model = 'chat'),
+  pick AS (SELECT story_id, ticker, arg_max(label, (scored_at, -label)) AS label,
+                  arg_max(created, (scored_at, -label)) AS created
+           FROM v WHERE label IS NOT NULL GROUP BY 1, 2),
+  m AS (SELECT ticker, last_day(created) AS month_end, sum(label) AS s, count(label) AS n FROM pick GROUP BY 1, 2),
+  spine AS (SELECT ticker, CAST(last_day(unnest(generate_series(date_trunc('month', min(month_end)),
+                   date_trunc('month', max(month_end)), INTERVAL 1 MONTH))) AS DATE) AS month_end
+            FROM m GROUP BY ticker)
+  SELECT spine.ticker, spine.month_end, round_even(m.s / m.n * 10000, 0) / 10000 AS sentiment
+  FROM spine LEFT JOIN m USING (ticker, month_end)
+"""
+
+FEATURE_TABLE_SQL = f"""
+WITH tgt AS ({TARGET_TABLE_SQL}),
+feats AS (
+  SELECT 'px_' || ticker AS feature, month_end, price AS value FROM ({MARKET_PANEL_SQL})
+  UNION ALL SELECT 'ec_' || series_id, month_end, value FROM ({MACRO_PANEL_SQL})
+  UNION ALL SELECT 'st_' || ticker, month_end, sentiment FROM ({_MONTHLY_SENTIMENT_SQL})
+  UNION ALL SELECT 'wx_' || station_key, month_end, temperature FROM ({WEATHER_PANEL_SQL})
+),
+grid AS (
+  SELECT f.feature, t.month_end, t.target, v.value
+  FROM (SELECT DISTINCT feature FROM feats) f CROSS JOIN tgt t
+  LEFT JOIN feats v ON v.feature = f.feature AND v.month_end = t.month_end
+),
+kept AS (SELECT feature FROM grid GROUP BY feature
+         HAVING count(*) FILTER (WHERE value IS NULL) / count(*) <= 0.2)
+SELECT month_end, feature, value, target FROM grid WHERE feature IN (SELECT feature FROM kept)
+"""
