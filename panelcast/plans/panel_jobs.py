@@ -25,7 +25,7 @@ def observation_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 _CLEAN_OBS_SQL = """
   SELECT series_id, obs_date,
-         arg_max(num, (realtime_start, num)) AS value,
+         arg_max_null(num, (realtime_start, num)) AS value,
          max(realtime_start) AS realtime_start
   FROM (SELECT series_id, obs_date, realtime_start,
                CASE WHEN regexp_matches(trim(value), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
