@@ -40,3 +40,14 @@ def ensure_parent(path: str) -> None:
     p = local_path(path)
     if "://" not in p:
         os.makedirs(os.path.dirname(p) or ".", exist_ok=True)
+
+
+def materialize(df, spark: SparkSession, label: str):
+    """Write ``df`` to a new path under the shared folder and read it back.
+
+    Cuts the lineage before iterative work (model fits make many passes), and the
+    written copy survives the loss of an executor.
+    """
+    path = new_work_path(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), path
