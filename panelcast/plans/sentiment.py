@@ -59,6 +59,11 @@ def monthly_mean(labels: DataFrame, date_col: str = "created") -> DataFrame:
     """
     per_month = (labels.groupBy("ticker", F.last_day(date_col).alias("month_end"))
                        .agg(F.sum("label").alias("s"), F.count("label").alias("n_scores")))
+    return monthly_from_sums(per_month)
+
+
+def monthly_from_sums(per_month: DataFrame) -> DataFrame:
+    """(ticker, month_end, s, n_scores) label sums -> mean per month on each ticker's spine."""
     spine = (per_month.groupBy("ticker")
                       .agg(F.min("month_end").alias("lo"), F.max("month_end").alias("hi"))
                       .select("ticker", F.explode(month_ends_between(F.col("lo"), F.col("hi"))).alias("month_end")))
