@@ -51,3 +51,31 @@ def materialize(df, spark: SparkSession, label: str):
     path = new_work_path(spark, label)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path), path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executors' Python workers (once per SparkContext).
+
+    Jobs that run Python on the executors (``mapInPandas``) reference functions of
+    this package. When the package is not installed on the workers, a zip of it is
+    written under the shared folder and added with ``addPyFile``, the same as
+    passing it with ``--py-files``.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(new_work_path(spark, "pycode"))
+    if "://" in target:
+        return
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "panelcast"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
