@@ -28,8 +28,26 @@ def resample_last(df: DataFrame, keys: Sequence[str], date_col: str, value_col:
     keys = list(keys)
     per_month = (df.groupBy(*keys, F.last_day(date_col).alias("month_end"))
                    .agg(last_non_null(F.col(value_col), F.col(date_col)).alias(out_col)))
-    spine = key_month_spine(per_month, keys)
-    return spine.join(per_month, keys + ["month_end"], "left")
+    return spine_fill(per_month, keys, [out_col])
+
+
+def spine_fill(per_month: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
+               col: str = "month_end") -> DataFrame:
+    """Put per-month rows on a gap-free month spine per key, in one aggregation.
+
+    Each key's months are gathered into a month -> values map (at most one entry per
+    calendar month, so its size is bounded by the key's date span), and the spine
+    from the first to the last month is exploded with a lookup into that map. This
+    avoids joining the per-month rows back onto a separately built spine, which
+    would compute them twice.
+    """
+    keys, value_cols = list(keys), list(value_cols)
+    agg = per_month.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(col), F.struct(*value_cols)))).alias("_m"),
+        F.min(col).alias("_lo"), F.max(col).alias("_hi"))
+    exploded = agg.select(*keys, "_m", F.explode(month_ends_between(F.col("_lo"), F.col("_hi"))).alias(col))
+    v = F.try_element_at(F.col("_m"), F.col(col))
+    return exploded.select(*keys, col, *[v[c].alias(c) for c in value_cols])
 
 
 def key_month_spine(per_month: DataFrame, keys: Sequence[str], col: str = "month_end") -> DataFrame:

@@ -25,7 +25,6 @@ from panelcast.operators.splits import chronological_split, contiguous_folds
 from panelcast.operators.stats import column_profile, pairwise_correlations
 from panelcast.plans.feature_jobs import panel_with_splits
 from panelcast.plans.feed_model_jobs import feed_matrix, fixed_scorer_predictions
-from panelcast.plans.panel_jobs import build_feature_table
 from panelcast.session import materialize, new_work_path
 from panelcast.sources.tables import read_table
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import month_end_from_parts, month_ends_between
 from panelcast.functions.numeric import parse_decimal, round_half_even
 from panelcast.functions.text import slugify_key, trim_space
-from panelcast.operators.timeseries import forward_fill, key_month_spine, last_non_null, resample_last
+from panelcast.operators.timeseries import forward_fill, last_non_null, resample_last
 from panelcast.sources.observations import current_observations
 from panelcast.sources.prices import daily_prices
 
@@ -80,16 +80,19 @@ def market_panel(bars: DataFrame, instruments: DataFrame, max_null_share: float
     prices = daily_prices(bars, instruments)
     per_month = (prices.groupBy("ticker", F.last_day("day").alias("month_end"))
                        .agg(last_non_null(F.col("price"), F.col("day")).alias("price")))
-    bounds = per_month.groupBy("ticker").agg(F.min("month_end").alias("lo"), F.max("month_end").alias("hi"))
+    # One row per ticker: its month -> price map (bounded by the calendar) and its span.
+    per_ticker = per_month.groupBy("ticker").agg(
+        F.map_from_entries(F.collect_list(F.struct("month_end", "price"))).alias("m"),
+        F.min("month_end").alias("lo"), F.max("month_end").alias("hi"))
+    # The shared calendar spans all tickers; this window runs over one row per ticker.
     everyone = Window.partitionBy()
-    spine = (bounds.select("ticker", F.min("lo").over(everyone).alias("lo"), F.max("hi").over(everyone).alias("hi"))
-                   .select("ticker", F.explode(month_ends_between(F.col("lo"), F.col("hi"))).alias("month_end")))
-    panel = spine.join(per_month, ["ticker", "month_end"], "left")
-    share = (panel.groupBy("ticker")
-                  .agg((F.count_if(F.col("price").isNull()) / F.count("*")).alias("null_share")))
-    kept = share.where(F.col("null_share") <= max_null_share).select("ticker")
-    return (panel.join(kept, "ticker", "left_semi")
-                 .select("ticker", "month_end", round_half_even(F.col("price"), 3).alias("price")))
+    cal = month_ends_between(F.min("lo").over(everyone), F.max("hi").over(everyone))
+    t = per_ticker.select("ticker", "m", cal.alias("cal"))
+    n_null = F.size(F.filter("cal", lambda d: F.try_element_at(F.col("m"), d).isNull()))
+    kept = t.where(n_null / F.size("cal") <= F.lit(max_null_share))
+    return (kept.select("ticker", "m", F.explode("cal").alias("month_end"))
+                .select("ticker", "month_end",
+                        round_half_even(F.try_element_at(F.col("m"), F.col("month_end")), 3).alias("price")))
 
 
 def macro_panel(observations: DataFrame, catalog: DataFrame,

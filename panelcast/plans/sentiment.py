@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import month_ends_between
 from panelcast.functions.numeric import argmax_label, reply_label, round_half_even
 from panelcast.functions.text import trim_space
+from panelcast.operators.timeseries import spine_fill
 
 SCORE_KEY = ["story_id", "ticker", "model"]
 
@@ -64,10 +65,7 @@ def monthly_mean(labels: DataFrame, date_col: str = "created") -> DataFrame:
 
 def monthly_from_sums(per_month: DataFrame) -> DataFrame:
     """(ticker, month_end, s, n_scores) label sums -> mean per month on each ticker's spine."""
-    spine = (per_month.groupBy("ticker")
-                      .agg(F.min("month_end").alias("lo"), F.max("month_end").alias("hi"))
-                      .select("ticker", F.explode(month_ends_between(F.col("lo"), F.col("hi"))).alias("month_end")))
-    return (spine.join(per_month, ["ticker", "month_end"], "left")
+    return (spine_fill(per_month, ["ticker"], ["s", "n_scores"])
                  .select("ticker", "month_end",
                          round_half_even(F.col("s") / F.col("n_scores"), 4).alias("sentiment"),
                          F.coalesce(F.col("n_scores"), F.lit(0)).cast("bigint").alias("n_scores")))
