@@ -146,3 +146,11 @@ def feature_set_union(ranked: DataFrame, feature: str = "feature", extra: Sequen
 def running_rank(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """1-based position of each row within its group."""
     return df.withColumn("pos", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+
+
+def dedup_keep_first(df: DataFrame, subset: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """First row per ``subset`` key by ``order`` (which must end in a unique tie-breaker),
+    as a grouped ``min_by`` so the reduction is partial on the map side."""
+    cols = [c for c in df.columns if c not in subset]
+    picked = df.groupBy(*subset).agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_r"))
+    return picked.select(*subset, "_r.*")

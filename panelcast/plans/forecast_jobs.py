@@ -13,7 +13,7 @@ from pyspark.ml.classification import (GBTClassifier, LogisticRegression, Multil
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import ensemble as EN
@@ -194,11 +194,24 @@ def cluster_feature(spark: SparkSession, base_dir: str, prefix: str = "px_", k:
     return IM.cluster_feature(panel, names, k)
 
 
+def with_horizon(panel: DataFrame, horizon: int = 0) -> DataFrame:
+    """Label each month with the target ``horizon`` months later (0: the same month, as the
+    index is built from that month's prices). Months without a label are dropped; the
+    window runs over the distinct months only."""
+    if horizon == 0:
+        return panel
+    months = panel.select("month_end", "target").distinct()
+    led = months.withColumn("target", F.lead("target", horizon).over(Window.orderBy("month_end")))
+    return (panel.drop("target").join(F.broadcast(led), "month_end")
+                 .where(F.col("target").isNotNull()))
+
+
 def build_model_matrix(spark: SparkSession, base_dir: str, val: bool = False, rounds: int = 2,
-                       n_select: int = 10) -> DataFrame:
+                       n_select: int = 10, horizon: int = 0) -> DataFrame:
     """Label, split, impute, generate, scale, de-duplicate and select: the long model matrix
     (month_end, split, label, feature, value)."""
     panel = panel_with_splits(spark, base_dir, val=val)
+    panel = with_horizon(panel, horizon)
     labels = panel.select("month_end", "split", "target").distinct()
     imputed = IM.iterative_impute(spark, panel, rounds=rounds).join(F.broadcast(labels), "month_end")
     imputed, _ = materialize(imputed.select("month_end", "split", "target", "feature", "value"), spark, "imputed")
