@@ -20,9 +20,13 @@ from panelcast.operators.timeseries import spine_fill
 SCORE_KEY = ["story_id", "ticker", "model"]
 
 
-def label_expr() -> F.Column:
+def label_expr(model: str | None = None) -> F.Column:
     """Label of one score row: argmax of the logits for the classifier, the validated
-    reply for the chat model."""
+    reply for the chat model. With ``model`` known, only that model's column is read."""
+    if model == "classifier":
+        return argmax_label(F.col("logits"))
+    if model == "chat":
+        return reply_label(F.col("reply"))
     return (F.when(F.col("model") == "classifier", argmax_label(F.col("logits")))
              .when(F.col("model") == "chat", reply_label(F.col("reply"))))
 
@@ -40,7 +44,7 @@ def valid_scores(scores: DataFrame, model: str | None = None) -> DataFrame:
     """Rows with a valid label, ticker trimmed and upper-cased."""
     df = scores if model is None else scores.where(F.col("model") == model)
     return (df.select("story_id", F.upper(trim_space(F.col("ticker"))).alias("ticker"), "model",
-                      "created", "scored_at", label_expr().alias("label"))
+                      "created", "scored_at", label_expr(model).alias("label"))
               .where(F.col("label").isNotNull()))
 
 
