@@ -35,9 +35,21 @@ def parse_mixed_date(col: Column) -> Column:
 
 
 def parse_compact_timestamp(col: Column) -> Column:
-    """'yyyyMMddTHHmmss' -> timestamp without zone; NULL when unreadable."""
+    """'yyyyMMddTHHmmss' -> timestamp without zone; NULL when unreadable.
+
+    Built from its parts, so no session time zone is involved.
+    """
     ok = col.rlike(r"^\d{8}T\d{6}$")
-    return F.when(ok, F.try_to_timestamp(col, F.lit("yyyyMMdd'T'HHmmss")).cast("timestamp_ntz"))
+
+    def part(start: int, n: int) -> Column:
+        return F.substring(col, start, n).cast("int")
+    return F.when(ok, F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2),
+                                               part(14, 2)))
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp-without-zone literal from a ``datetime`` (no session time zone applied)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def month_end(col: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.dates import ntz_literal
 from panelcast.operators import metrics as ME
 from panelcast.operators import models as MO
 from panelcast.operators.splits import hashed_folds
@@ -37,7 +38,7 @@ def feed_matrix(items: DataFrame) -> DataFrame:
         F.when(F.col("label").isin(BULLISH_LABELS), 1.0).otherwise(0.0).alias("label"),
         (F.array_position(F.array(*[F.lit(x) for x in SENTIMENT_SCALE]), F.col("label")) - 1)
         .cast("double").alias("label_class"),
-        F.when(F.col("published") < F.lit(TRAIN_BEFORE), "train").otherwise("test").alias("split"))
+        F.when(F.col("published") < ntz_literal(TRAIN_BEFORE), "train").otherwise("test").alias("split"))
 
 
 def _matrix(spark: SparkSession, base_dir: str) -> DataFrame:

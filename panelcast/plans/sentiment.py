@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import month_ends_between
+from panelcast.functions.dates import month_ends_between, ntz_literal
 from panelcast.functions.numeric import argmax_label, reply_label, round_half_even
 from panelcast.functions.text import trim_space
 from panelcast.operators.timeseries import spine_fill
@@ -147,7 +147,7 @@ def merge_scores(spark, scores: DataFrame, table_path: str,
                  cutoff: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
     """Store the scores before ``cutoff``, merge the later ones in as a new batch, and
     return one resolved score per key from the stored table."""
-    before = F.col("scored_at") < F.lit(cutoff)
+    before = F.col("scored_at") < ntz_literal(cutoff)
     _stored_form(scores.where(before), "stored").write.mode("overwrite").parquet(table_path)
     append_new_scores(spark, table_path, scores.where(~before))
     return resolve_scores(spark.read.parquet(table_path))

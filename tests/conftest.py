@@ -11,7 +11,8 @@ def spark():
                .appName("panelcast-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.session.timeZone", os.environ.get("TEST_SESSION_TZ", "UTC"))
+               .config("spark.sql.ansi.enabled", os.environ.get("TEST_ANSI", "true"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
