@@ -90,14 +90,19 @@ def period_change(prices: DataFrame, period_from: dt.date, period_to: dt.date) -
 
 
 def top_movers(changes: DataFrame, k: int = 10) -> DataFrame:
-    """The k largest and k smallest changes, ties by ticker; a ticker may be in both lists."""
-    wg = Window.orderBy(F.col("change").desc(), "ticker")
-    wl = Window.orderBy(F.col("change").asc(), "ticker")
-    gain = changes.select(F.lit("gainers").alias("side"), F.row_number().over(wg).cast("int").alias("rank"),
-                          "ticker", "change")
-    lose = changes.select(F.lit("losers").alias("side"), F.row_number().over(wl).cast("int").alias("rank"),
+    """The k largest and k smallest changes, ties by ticker; a ticker may be in both lists.
+
+    Each side is a distributed top-k (every partition keeps its own best k before
+    they are merged), so only 2k rows are ever numbered in one place.
+    """
+    def side(name: str, order: list) -> DataFrame:
+        top = changes.orderBy(*order).limit(k)
+        w = Window.orderBy(*order)
+        return top.select(F.lit(name).alias("side"), F.row_number().over(w).cast("int").alias("rank"),
                           "ticker", "change")
-    return gain.where(F.col("rank") <= k).unionByName(lose.where(F.col("rank") <= k))
+
+    return (side("gainers", [F.col("change").desc(), F.col("ticker")])
+            .unionByName(side("losers", [F.col("change").asc(), F.col("ticker")])))
 
 
 def ohlcv_bars(bars: DataFrame, interval: str = "month") -> DataFrame:

@@ -61,7 +61,7 @@ def balanced_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """Per-row weight n / (2 * n_class), as for balanced class weights."""
     counts = df.groupBy(label).agg(F.count("*").alias("nc"))
     total = df.count()
-    return df.join(F.broadcast(counts), label).withColumn("weight", F.lit(total) / (2 * F.col("nc"))).drop("nc")
+    return df.join(counts, label).withColumn("weight", F.lit(total) / (2 * F.col("nc"))).drop("nc")
 
 
 def svm_features(df: DataFrame, cols: Sequence[str], kernel: str = "linear", degree: int = 3,

@@ -26,7 +26,7 @@ def panel_with_splits(spark: SparkSession, base_dir: str, test_size: float = 0.2
     """The panel with each month's chronological split attached."""
     panel = build_feature_table(spark, base_dir)
     splits = SP.chronological_split(panel, "month_end", test_size, val)
-    return panel.join(F.broadcast(splits), "month_end")
+    return panel.join(splits, "month_end")
 
 
 _PANEL_SPLIT_SQL = f"""

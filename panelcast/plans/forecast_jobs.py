@@ -34,7 +34,7 @@ TRANSFORM_ORDER = ["raw", "log1p", "sqrt", "log1p_sqrt", "pow_0.25", "pow_2", "b
 def _train_folds(panel: DataFrame, k: int = 5) -> DataFrame:
     train = panel.where(F.col("split") == "train")
     folds = contiguous_folds(train, "month_end", k)
-    return train.join(F.broadcast(folds), "month_end")
+    return train.join(folds, "month_end")
 
 
 def univariate_cv_auc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def best_transform(spark: SparkSession, base_dir: str) -> DataFrame:
                                                          "value")
     variants, _ = materialize(raw.unionByName(bank).unionByName(bc).unionByName(yj), spark, "variants")
     labels = _train_folds(panel).select("month_end", "target", "fold").distinct()
-    rows = variants.join(F.broadcast(labels), "month_end").select(
+    rows = variants.join(labels, "month_end").select(
         F.concat_ws("|", "feature", "variant").alias("candidate"), "value", F.col("target").alias("label"), "fold")
     scored = SE.univariate_cv_auc(rows).select(
         F.split("candidate", r"\|")[0].alias("feature"), F.split("candidate", r"\|")[1].alias("variant"), "cv_auc")
@@ -78,7 +78,7 @@ def interaction_search(spark: SparkSession, base_dir: str, best_score: float = 0
     pairs = FE.pairwise_candidates(panel).join(continuous.withColumnRenamed("feature", "a"), "a", "left_semi")
     pairs, _ = materialize(pairs, spark, "pairs")
     labels = _train_folds(panel).select("month_end", "target", "fold").distinct()
-    rows = pairs.join(F.broadcast(labels), "month_end").select(
+    rows = pairs.join(labels, "month_end").select(
         F.col("name").alias("candidate"), "value", F.col("target").alias("label"), "fold")
     scored = SE.univariate_cv_auc(rows).join(pairs.select(F.col("name").alias("candidate"), "a", "op").distinct(),
                                              "candidate")
@@ -122,7 +122,7 @@ def correlated_family_reduce(spark: SparkSession, base_dir: str, threshold: floa
         clus = IM.cluster_feature(panel, names).select("month_end", F.col("cluster").cast("double").alias("value"))
         cands = (proj.select(F.lit(f"{family}_svd1").alias("candidate"), "month_end", "value")
                  .unionByName(clus.select(F.lit(f"{family}_cluster").alias("candidate"), "month_end", "value")))
-        rows = cands.join(F.broadcast(labels), "month_end").select("candidate", "value",
+        rows = cands.join(labels, "month_end").select("candidate", "value",
                                                                    F.col("target").alias("label"), "fold")
         sc = SE.univariate_cv_auc(rows)
         sc = SE.best_per_group(sc.withColumn("family", F.lit(family)), "family", "cv_auc", "candidate")
@@ -155,7 +155,7 @@ def importance_ranking(spark: SparkSession, panel: DataFrame, n: int = 10, seed:
     wide = SE.wide_vectors(_filled(panel), names, fill=0.0).withColumn("label", F.col("target").cast("double"))
     train = wide.where(F.col("split") == "train")
     fit_split = chronological_split(train, "month_end", 0.2)
-    train = train.join(F.broadcast(fit_split.withColumnRenamed("split", "part")), "month_end")
+    train = train.join(fit_split.withColumnRenamed("split", "part"), "month_end")
     train, _ = materialize(train, spark, "importance_train")
     fit, hold = train.where(F.col("part") == "train"), train.where(F.col("part") == "test")
     ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
@@ -202,7 +202,7 @@ def with_horizon(panel: DataFrame, horizon: int = 0) -> DataFrame:
         return panel
     months = panel.select("month_end", "target").distinct()
     led = months.withColumn("target", F.lead("target", horizon).over(Window.orderBy("month_end")))
-    return (panel.drop("target").join(F.broadcast(led), "month_end")
+    return (panel.drop("target").join(led, "month_end")
                  .where(F.col("target").isNotNull()))
 
 
@@ -213,15 +213,15 @@ def build_model_matrix(spark: SparkSession, base_dir: str, val: bool = False, ro
     panel = panel_with_splits(spark, base_dir, val=val)
     panel = with_horizon(panel, horizon)
     labels = panel.select("month_end", "split", "target").distinct()
-    imputed = IM.iterative_impute(spark, panel, rounds=rounds).join(F.broadcast(labels), "month_end")
+    imputed = IM.iterative_impute(spark, panel, rounds=rounds).join(labels, "month_end")
     imputed, _ = materialize(imputed.select("month_end", "split", "target", "feature", "value"), spark, "imputed")
     # Generate: the accepted pairwise formula of each continuous feature.
     continuous = [r[0] for r in column_profile(imputed.where(F.col("split") == "train"))
                   .where("continuous").select("feature").collect()]
     gen = FE.pairwise_candidates(imputed.where(F.col("feature").isin(continuous)))
-    gen = gen.join(F.broadcast(labels), "month_end")
+    gen = gen.join(labels, "month_end")
     folds = contiguous_folds(labels.where(F.col("split") == "train"), "month_end")
-    rows = (gen.join(F.broadcast(folds), "month_end")
+    rows = (gen.join(folds, "month_end")
                .select(F.col("name").alias("candidate"), "a", "value", F.col("target").alias("label"), "fold"))
     scored = SE.univariate_cv_auc(rows).join(rows.select("candidate", "a").distinct(), "candidate")
     winners = [r[0] for r in SE.best_per_group(scored, "a", "cv_auc", "candidate")

@@ -84,9 +84,12 @@ def market_panel(bars: DataFrame, instruments: DataFrame, max_null_share: float
     per_ticker = per_month.groupBy("ticker").agg(
         F.map_from_entries(F.collect_list(F.struct("month_end", "price"))).alias("m"),
         F.min("month_end").alias("lo"), F.max("month_end").alias("hi"))
-    # The shared calendar spans all tickers; this window runs over one row per ticker.
-    everyone = Window.partitionBy()
-    cal = month_ends_between(F.min("lo").over(everyone), F.max("hi").over(everyone))
+    # The shared calendar spans all tickers: its two ends are one partial aggregate
+    # over the price days, read back as scalars.
+    first_day, last_day = prices.agg(F.min("day"), F.max("day")).first()
+    if first_day is None:
+        return per_month.select("ticker", "month_end", F.col("price").cast("double").alias("price")).limit(0)
+    cal = month_ends_between(F.last_day(F.lit(first_day)), F.last_day(F.lit(last_day)))
     t = per_ticker.select("ticker", "m", cal.alias("cal"))
     n_null = F.size(F.filter("cal", lambda d: F.try_element_at(F.col("m"), d).isNull()))
     kept = t.where(n_null / F.size("cal") <= F.lit(max_null_share))
