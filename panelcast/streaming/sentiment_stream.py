@@ -5,10 +5,11 @@ Stories are read as a file stream. Each micro-batch, in ``foreachBatch``:
 1. keeps the earliest fetched copy of each story id in the batch and drops ids
    already seen in earlier batches (anti-join with the seen-id table);
 2. cleans the new stories into articles and scores them with the caller's scorer;
-3. writes the seen ids and the scores into partitions keyed by the batch id, so a
+3. writes the seen ids (by batch id) and the scores (by month and batch id), so a
    batch replayed after a failure overwrites its own output instead of adding to it;
-4. recomputes the per-(ticker, month) label sums of the months the batch touched
-   and overwrites just those month partitions of the monthly table.
+4. recomputes the per-(ticker, month) label sums of the months the batch touched,
+   reading only those month folders of the scores, and overwrites just those month
+   partitions of the monthly table.
 
 Progress lives in the checkpoint; stopping and restarting at any point gives the
 same final table, and no (story, ticker) pair is counted twice.
@@ -53,7 +54,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class SentimentStream:
-    """State folders: ``checkpoint``, ``seen`` and ``scores`` (by batch), ``monthly`` (by month)."""
+    """State folders: ``checkpoint``, ``seen`` (by batch), ``scores`` (by month and batch), ``monthly`` (by month)."""
 
     def __init__(self, spark: SparkSession, state_dir: str, scorer: Scorer):
         self.spark = spark
@@ -81,17 +82,21 @@ class SentimentStream:
                   .where(F.col("label").isNotNull())
                   .select("ticker", "article_id", "created", F.col("label").cast("int").alias("label"),
                           F.last_day("created").alias("month_end"), F.lit(batch_id).alias("batch_id")))
-        (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("batch_id").parquet(self.scores))
+        # Range partitioning keeps each task on a contiguous run of months (few files per
+        # task) while a busy month is still spread over several tasks by ticker.
+        (scored.repartitionByRange("month_end", "ticker")
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("month_end", "batch_id").parquet(self.scores))
         first.unpersist()
-        touched = spark.read.parquet(self.scores).where(F.col("batch_id") == batch_id).select("month_end").distinct()
-        if touched.isEmpty():
+        stored = spark.read.schema(scored.schema).parquet(self.scores)
+        # The months of one batch: a short list, used to prune the month folders read below.
+        months = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("month_end").distinct().collect()]
+        if not months:
             return
-        all_scores = spark.read.parquet(self.scores)
-        sums = (all_scores.join(touched, "month_end", "left_semi")
-                          .groupBy("month_end", "ticker")
-                          .agg(F.sum("label").alias("s"), F.count("label").alias("n_scores")))
-        (sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        sums = (stored.where(F.col("month_end").isin(months))
+                      .groupBy("month_end", "ticker")
+                      .agg(F.sum("label").alias("s"), F.count("label").alias("n_scores")))
+        (sums.repartitionByRange("month_end").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month_end").parquet(self.monthly))
 
     def start(self, source: DataFrame, available_now: bool = True):

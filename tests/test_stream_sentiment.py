@@ -61,5 +61,18 @@ def test_replayed_batch_counts_once(spark, sf_dir):
     assert _rows(job.monthly_sentiment()) == once
 
 
+def test_repeated_stories_in_later_batches_count_once(spark, sf_dir):
+    parts = _stage(spark, sf_dir, 2)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    labels = sentiment.latest_labels(read_table(spark, sf_dir, "scores"), "chat")
+    # Every story lands twice: each part, then both parts again as new files.
+    for p in parts + parts:
+        _copy_into(spark, p, landing)
+    job = SentimentStream(spark, state, stored_label_scorer(labels))
+    job.start(read_story_stream(spark, landing, max_files_per_trigger=1)).awaitTermination()
+    assert _rows(job.monthly_sentiment()) == _rows(news_jobs.stream_sentiment_batch(spark, sf_dir))
+
+
 def test_stream_job_on_odd_rows(spark, odd_dir):
     assert _rows(news_jobs.stream_sentiment(spark, odd_dir)) == _rows(news_jobs.stream_sentiment_batch(spark, odd_dir))
