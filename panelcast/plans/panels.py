@@ -138,21 +138,30 @@ def align_features(features: DataFrame, target: DataFrame, max_null_share: float
 
     Every feature gets one row per target month (NULL where it has no value);
     a feature is dropped when its NULL share over the target months is strictly
-    above ``max_null_share``. The target months are a calendar-bounded list
-    (12 per year), so they are collected as a parameter and attached to each
-    feature with ``explode``.
+    above ``max_null_share``. The target table has one row per month (12 per
+    year), so its (month, target) pairs are collected as a parameter: the feature
+    rows are filtered to those months at the scan side, reduced to one value per
+    (feature, month), then gathered per feature into a month -> value map (at most
+    one entry per target month) whose size gives the NULL share. The feature rows
+    are therefore read once, with no join back onto them.
     """
-    months = sorted(r[0] for r in target.select("month_end").distinct().collect())
+    pairs = sorted((r[0], r[1]) for r in target.select("month_end", "target").distinct().collect())
+    months = [m for m, _ in pairs]
     n = len(months)
-    on_target = features.join(target.select("month_end"), "month_end", "left_semi")
-    counts = on_target.groupBy("feature").agg(F.count("value").alias("n_values"))
-    kept = counts.where((F.lit(n) - F.col("n_values")) / F.lit(max(n, 1)) <= max_null_share)
+    if n == 0:
+        return features.select("month_end", "feature", "value", F.lit(None).cast(target.schema["target"].dataType).alias("target")).limit(0)
+    target_type = target.schema["target"].dataType
+    target_of = F.create_map(*[x for m, t in pairs for x in (F.lit(m), F.lit(t))])
+    values = (features.where(F.col("month_end").isin(months))
+                      .groupBy("feature", "month_end").agg(F.max("value").alias("value")))
+    per_feature = values.groupBy("feature").agg(
+        F.map_from_entries(F.collect_list(F.struct("month_end", "value"))).alias("m"),
+        F.count("value").alias("n_values"))
     # Features with no row on any target month are entirely NULL there and never kept.
-    spine = kept.select("feature", F.explode(F.array(*[F.lit(m) for m in months])).alias("month_end"))
-    values = on_target.groupBy("feature", "month_end").agg(F.max("value").alias("value"))
-    return (spine.join(values, ["feature", "month_end"], "left")
-                 .join(target.select("month_end", "target"), "month_end")
-                 .select("month_end", "feature", "value", "target"))
+    kept = per_feature.where((F.lit(n) - F.col("n_values")) / F.lit(n) <= max_null_share)
+    spine = kept.select("feature", "m", F.explode(F.array(*[F.lit(m) for m in months])).alias("month_end"))
+    return spine.select("month_end", "feature", F.try_element_at(F.col("m"), F.col("month_end")).alias("value"),
+                        F.try_element_at(target_of, F.col("month_end")).cast(target_type).alias("target"))
 
 
 def to_wide(panel: DataFrame) -> DataFrame:
