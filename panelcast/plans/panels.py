@@ -85,8 +85,8 @@ def market_panel(bars: DataFrame, instruments: DataFrame, max_null_share: float
         F.map_from_entries(F.collect_list(F.struct("month_end", "price"))).alias("m"),
         F.min("month_end").alias("lo"), F.max("month_end").alias("hi"))
     # The shared calendar spans all tickers: its two ends are one partial aggregate
-    # over the price days, read back as scalars.
-    first_day, last_day = prices.agg(F.min("day"), F.max("day")).first()
+    # over the bars' day column alone (every bar day is a price day), read back as scalars.
+    first_day, last_day = bars.agg(F.min("day"), F.max("day")).first()
     if first_day is None:
         return per_month.select("ticker", "month_end", F.col("price").cast("double").alias("price")).limit(0)
     cal = month_ends_between(F.last_day(F.lit(first_day)), F.last_day(F.lit(last_day)))
@@ -118,8 +118,9 @@ def weather_panel(readings: DataFrame) -> DataFrame:
                             parse_decimal(F.col("reading")).alias("reading"))
                     .where(F.col("month_end").isNotNull()))
     per_month = rows.groupBy("station_key", "month_end").agg(F.avg("reading").alias("temperature"))
-    has_value = per_month.groupBy("station_key").agg(F.count("temperature").alias("n")).where(F.col("n") > 0)
-    return per_month.join(has_value.select("station_key"), "station_key", "left_semi")
+    # One row per station and month goes into the window, so a station costs a calendar.
+    n = F.count("temperature").over(Window.partitionBy("station_key"))
+    return per_month.withColumn("_n", n).where(F.col("_n") > 0).drop("_n")
 
 
 def feature_rows(market: DataFrame, macro: DataFrame, sentiment: DataFrame, weather: DataFrame) -> DataFrame:
