@@ -266,6 +266,22 @@ def apply_recipes(spark: SparkSession, base_dir: str) -> DataFrame:
     return FE.apply_recipes(panel, recipes)
 
 
+APPLY_RECIPES_SQL = f"""
+WITH ft AS ({FEATURE_TABLE_SQL}),
+px AS (SELECT feature, row_number() OVER (ORDER BY feature) AS i
+       FROM (SELECT DISTINCT feature FROM ft WHERE starts_with(feature, 'px_'))),
+v AS (SELECT ft.month_end, px.i, ft.feature, ft.value FROM ft JOIN px USING (feature) WHERE px.i <= 3),
+r AS (SELECT a.month_end, a.feature || '*' || b.feature AS name, a.value * b.value AS value
+      FROM v a JOIN v b ON a.month_end = b.month_end AND a.i = 1 AND b.i = 2
+      UNION ALL
+      SELECT a.month_end, a.feature || '/' || b.feature,
+             CASE WHEN b.value + 1e-5 <> 0 THEN a.value / (b.value + 1e-5) END
+      FROM v a JOIN v b ON a.month_end = b.month_end AND a.i = 2 AND b.i = 3)
+SELECT month_end, name, CASE WHEN isfinite(value) THEN value END AS value
+FROM r WHERE (SELECT count(*) FROM px) >= 3
+"""
+
+
 def drop_duplicate_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return FE.duplicate_features(panel_with_splits(spark, base_dir))
 
