@@ -5,11 +5,12 @@ Stories are read as a file stream. Each micro-batch, in ``foreachBatch``:
 1. keeps the earliest fetched copy of each story id in the batch and drops ids
    already seen in earlier batches (anti-join with the seen-id table);
 2. cleans the new stories into articles and scores them with the caller's scorer;
-3. writes the seen ids (by batch id) and the scores (by month and batch id), so a
-   batch replayed after a failure overwrites its own output instead of adding to it;
-4. recomputes the per-(ticker, month) label sums of the months the batch touched,
-   reading only those month folders of the scores, and overwrites just those month
-   partitions of the monthly table.
+3. writes the seen ids, the scores and the batch's per-(month, ticker) label sums
+   into partitions keyed by the batch id, so a batch replayed after a failure
+   overwrites its own output instead of adding to it;
+4. re-adds the stored per-batch sums of just the months the batch touched (a pair
+   is scored in one batch only, so sums add up across batches; the raw scores are
+   never re-read) and overwrites those month partitions of the monthly table.
 
 Progress lives in the checkpoint; stopping and restarting at any point gives the
 same final table, and no (story, ticker) pair is counted twice.
@@ -54,7 +55,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class SentimentStream:
-    """State folders: ``checkpoint``, ``seen`` (by batch), ``scores`` (by month and batch), ``monthly`` (by month)."""
+    """State folders: ``checkpoint``; ``seen``, ``scores`` and ``batch_sums`` (by batch); ``monthly`` (by month)."""
 
     def __init__(self, spark: SparkSession, state_dir: str, scorer: Scorer):
         self.spark = spark
@@ -62,6 +63,7 @@ class SentimentStream:
         self.scorer = scorer
         self.seen = f"{self.state_dir}/seen"
         self.scores = f"{self.state_dir}/scores"
+        self.sums = f"{self.state_dir}/batch_sums"
         self.monthly = f"{self.state_dir}/monthly"
         self.checkpoint = f"{self.state_dir}/checkpoint"
 
@@ -82,20 +84,26 @@ class SentimentStream:
                   .where(F.col("label").isNotNull())
                   .select("ticker", "article_id", "created", F.col("label").cast("int").alias("label"),
                           F.last_day("created").alias("month_end"), F.lit(batch_id).alias("batch_id")))
-        # Range partitioning keeps each task on a contiguous run of months (few files per
-        # task) while a busy month is still spread over several tasks by ticker.
-        (scored.repartitionByRange("month_end", "ticker")
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("month_end", "batch_id").parquet(self.scores))
+        (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("batch_id").parquet(self.scores))
         first.unpersist()
-        stored = spark.read.schema(scored.schema).parquet(self.scores)
-        # The months of one batch: a short list, used to prune the month folders read below.
+        # Each (story, ticker) pair is scored in exactly one batch, so label sums add up
+        # across batches: store this batch's (month, ticker) sums, then re-add the stored
+        # sums of just the months it touched.
+        mine = (spark.read.schema(scored.schema).parquet(self.scores).where(F.col("batch_id") == batch_id)
+                     .groupBy("month_end", "ticker")
+                     .agg(F.sum("label").alias("s"), F.count("label").alias("n_scores"))
+                     .withColumn("batch_id", F.lit(batch_id)))
+        (mine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(self.sums))
+        stored = spark.read.schema(mine.schema).parquet(self.sums)
+        # The months of one batch: a calendar-bounded list.
         months = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("month_end").distinct().collect()]
         if not months:
             return
         sums = (stored.where(F.col("month_end").isin(months))
                       .groupBy("month_end", "ticker")
-                      .agg(F.sum("label").alias("s"), F.count("label").alias("n_scores")))
+                      .agg(F.sum("s").alias("s"), F.sum("n_scores").alias("n_scores")))
         (sums.repartitionByRange("month_end").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month_end").parquet(self.monthly))
 
