@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import finite_or_null
+from panelcast.operators.relational import global_row_number
 
 
 def current_events(events: DataFrame) -> DataFrame:
@@ -74,9 +75,9 @@ def instrument_screen(snapshots: DataFrame, instruments: DataFrame, as_of: dt.da
     if sector is not None:
         cond &= F.col("sector") == F.lit(sector)
     kept = df.where(F.coalesce(cond, F.lit(False)))
-    # One row per listed instrument: a small table, ranked in one partition.
-    w = Window.orderBy(F.col("market_cap").desc_nulls_last(), "ticker")
-    return kept.select("ticker", "market_cap", "close", "sector", F.row_number().over(w).cast("int").alias("rank"))
+    ranked = global_row_number(kept.select("ticker", "market_cap", "close", "sector"),
+                               [F.col("market_cap").desc_nulls_last(), F.col("ticker")])
+    return ranked.select("ticker", "market_cap", "close", "sector", "rank")
 
 
 def period_change(prices: DataFrame, period_from: dt.date, period_to: dt.date) -> DataFrame:

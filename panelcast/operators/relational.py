@@ -148,6 +148,27 @@ def running_rank(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Data
     return df.withColumn("pos", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
 
 
+def global_row_number(df: DataFrame, order: Sequence, out: str = "rank") -> DataFrame:
+    """1-based position of every row in one total order, without one task holding all rows.
+
+    Rows are range partitioned on the order (Spark samples the bounds, so a partition
+    holds a contiguous, size-balanced slice), numbered inside their partition, and
+    shifted by the row counts of the partitions before theirs; those counts are one
+    small row per partition. Both branches read the same range exchange, so they see
+    the same partitions. Ties in ``order`` are numbered in an arbitrary order.
+    """
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_i", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    # One row per partition: the offsets are numbered in a single small window.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
+                     .select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    return (local.join(offsets, "_pid")
+                 .withColumn(out, (F.col("_i") + F.col("_off")).cast("int"))
+                 .drop("_pid", "_i", "_off"))
+
+
 def dedup_keep_first(df: DataFrame, subset: Sequence[str], order: Sequence[str]) -> DataFrame:
     """First row per ``subset`` key by ``order`` (which must end in a unique tie-breaker),
     as a grouped ``min_by`` so the reduction is partial on the map side."""

@@ -85,3 +85,19 @@ def test_feature_set_union(spark):
     ranked = spark.createDataFrame([("p1", 1, "a"), ("p1", 2, "b"), ("p2", 1, "b"), ("p2", 2, "c")],
                                    "preset string, rank int, feature string")
     assert R.feature_set_union(ranked, extra=["text"]) == ["a", "b", "c", "text"]
+
+
+def test_global_row_number_matches_sorted_order(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from panelcast.operators.relational import global_row_number
+
+    rng = random.Random(11)
+    rows = [(f"t{i:05d}", None if i % 37 == 0 else float(rng.randint(0, 50))) for i in range(5000)]
+    df = spark.createDataFrame(rows, "ticker string, cap double").repartition(7)
+    got = global_row_number(df, [F.col("cap").desc_nulls_last(), F.col("ticker")]).collect()
+    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    assert sorted((r["rank"], r["ticker"]) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
+    assert global_row_number(df.limit(0), ["ticker"]).count() == 0
