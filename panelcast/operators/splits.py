@@ -29,6 +29,7 @@ def chronological_split(periods: DataFrame, date_col: str = "month_end", test_si
     p = periods.select(date_col).distinct()
     n = p.count()
     n_train, n_val, _ = split_counts(n, test_size, val)
+    # Distinct periods only (a calendar: 12 a year for months), numbered in one window.
     w = Window.orderBy(date_col)
     ranked = p.withColumn("i", F.row_number().over(w))
     split = (F.when(F.col("i") <= n_train, "train")
@@ -44,6 +45,7 @@ def contiguous_folds(periods: DataFrame, date_col: str = "month_end", k: int = 5
     base, extra = divmod(n, k)
     # Fold f starts at f*base + min(f, extra); store the (0-based) start of every fold.
     starts = [f * base + min(f, extra) for f in range(k)]
+    # Distinct periods only (a calendar), numbered in one window.
     w = Window.orderBy(date_col)
     ranked = p.withColumn("i", F.row_number().over(w) - 1)
     fold = F.lit(0)
