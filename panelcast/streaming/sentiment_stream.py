@@ -3,7 +3,8 @@
 Stories are read as a file stream. Each micro-batch, in ``foreachBatch``:
 
 1. keeps the earliest fetched copy of each story id in the batch and drops ids
-   already seen in earlier batches (anti-join with the seen-id table);
+   already seen in earlier batches (the batch's ids are looked up in the seen-id
+   table with a semi-join built on the batch side);
 2. cleans the new stories into articles and scores them with the caller's scorer;
 3. writes the seen ids, the scores and the batch's per-(month, ticker) label sums
    into partitions keyed by the batch id, so a batch replayed after a failure
@@ -76,7 +77,12 @@ class SentimentStream:
         spark = self.spark
         first = first_fetch(batch).persist()
         seen = self._read_other_batches(self.seen, "story_id bigint", batch_id)
-        new = first.join(seen, "story_id", "left_anti")
+        # The seen ids grow with the history and the batch's ids do not: find the batch's
+        # ids among the seen ones with a semi-join whose small side is the batch (adaptive
+        # execution broadcasts it once measured, so the history is scanned, not shuffled),
+        # then drop those hits from the batch.
+        hits = seen.join(first.select("story_id"), "story_id", "left_semi")
+        new = first.join(hits, "story_id", "left_anti")
         (new.select("story_id").withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(self.seen))
