@@ -138,8 +138,13 @@ def append_new_scores(spark, table_path: str, batch: DataFrame) -> None:
 
     Appending the same batch twice adds nothing the second time.
     """
-    stored = spark.read.parquet(table_path).select(*SCORE_KEY).distinct()
-    fresh = _stored_form(batch, "new").join(stored, SCORE_KEY, "left_anti")
+    candidates = _stored_form(batch, "new")
+    # The stored keys grow with the table and the batch's keys do not: find the batch's
+    # keys in the table with a semi-join whose small side is the batch (broadcast once
+    # measured), so the table is scanned but never shuffled, then drop those hits.
+    hits = (spark.read.parquet(table_path).select(*SCORE_KEY)
+                 .join(candidates.select(*SCORE_KEY), SCORE_KEY, "left_semi").distinct())
+    fresh = candidates.join(hits, SCORE_KEY, "left_anti")
     fresh.write.mode("append").parquet(table_path)
 
 
