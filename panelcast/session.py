@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -13,12 +14,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and it is
-    used as given. Only when it is unset (a local session, as in tests) is a
-    fresh local folder created and set.
+    used as given. Only a local session (as in tests) may leave it unset; a fresh
+    local folder is then created. Anywhere else an unset folder is an error, since
+    each executor would write to its own disk.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not is_local_master(sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to storage that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="panelcast-")
         sc.setCheckpointDir(current)
     elif sc.getCheckpointDir() is None:
@@ -26,6 +30,11 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def is_local_master(master: str) -> bool:
+    """Whether driver and executors are one process (``local``, ``local[8]``)."""
+    return master == "local" or master.startswith("local[")
+
+
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A new, unique path under the shared folder for one job's intermediate output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -57,25 +66,22 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executors' Python workers (once per SparkContext).
+    """Make this package importable in executors' Python workers (once per application).
 
-    Jobs that run Python on the executors (``mapInPandas``) reference functions of
-    this package. When the package is not installed on the workers, a zip of it is
-    written under the shared folder and added with ``addPyFile``, the same as
-    passing it with ``--py-files``.
+    Jobs that run Python on the executors refer to functions of this package. A zip
+    of its sources is built on the driver and served to the executors with
+    ``addPyFile``, the same as passing it with ``--py-files``.
     """
-    import shutil
-
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(new_work_path(spark, "pycode"))
-    if "://" in target:
+    if sc.applicationId in _SHIPPED:
         return
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "panelcast"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="panelcast-code-"), "panelcast.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    out.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    _SHIPPED.add(sc.applicationId)
