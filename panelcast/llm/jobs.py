@@ -145,7 +145,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     found = _secrets(spark, docs.select(own.alias("_text_hash"), "text"), "_text_hash")
     secrets, _ = materialize(found.groupBy("_text_hash").agg(F.collect_set("candidate").alias("_secrets")), spark, "secrets")
     clean = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("_secrets")))
-    marked = docs.join(broadcast_if_small(secrets, 200_000), own == F.col("_text_hash"), "left").withColumn("text", clean)
+    marked = docs.join(broadcast_if_small(secrets, 20_000_000, F.length(F.concat_ws(" ", "_secrets")) + 16), own == F.col("_text_hash"), "left").withColumn("text", clean)
     if "n_chars" in docs.columns:
         marked = marked.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(
             F.length("text").cast("long")))

@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 from panelcast.llm.sampling import bounded_sample
 from panelcast.llm.text_features import fit_through_origin, logistic, margin
 
+#: Patterns and their replacements that turn a text into word shapes, in this order.
+SHAPES = [
+    (r"(?<!\S)(\S++)(?:\s+\1){4}(?!\S)", "$1 =="),
+    (r"\p{Lu}{2,}", "A"),
+    (r"\p{Ll}{5,}", "a"),
+    (r"[0-9]+", "9"),
+    (r"([^\p{L}\p{N}\s]+)", " $1 "),
+]
+
 
 @dataclass
 class QualityModel:
@@ -26,17 +35,18 @@ def _hashed(docs: DataFrame, text: str, buckets: int) -> DataFrame:
     """Add ``_text_vector``: which hashed word shapes and signs the whole text holds.
 
     A shape keeps words of up to four small letters and abbreviates longer ones, runs of
-    capitals and runs of digits. Runs of other signs are tokens of their own.
+    capitals and runs of digits. Runs of other signs are tokens of their own, and so is
+    the mark ``==`` for a word that stands five times in a row.
     """
     shaped = F.coalesce(F.col(text), F.lit(""))
-    for run, sign in ((r"\p{Lu}{2,}", "A"), (r"\p{Ll}{5,}", "a"), (r"[0-9]+", "9"), (r"([^\p{L}\p{N}\s]+)", " $1 ")):
+    for run, sign in SHAPES:
         shaped = F.regexp_replace(shaped, run, sign)
     shapes = docs.withColumn("_shapes", F.split(shaped, r"\s+"))
     return HashingTF(inputCol="_shapes", outputCol="_text_vector", numFeatures=buckets, binary=True).transform(shapes).drop("_shapes")
 
 
 def fit_quality_model(rated: DataFrame, grades: int, text: str = "text", grade: str = "grade", max_rows: int = 20_000,
-                      buckets: int = 1 << 13, strength: float = 1e-6) -> QualityModel:
+                      buckets: int = 1 << 13, strength: float = 1e-4) -> QualityModel:
     """Fit P(grade > k) = logistic(weights . text - threshold k) for every step k at once.
 
     Each rated text gives one row per step, labelled by whether its grade lies above it;

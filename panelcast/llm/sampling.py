@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.session import materialize
@@ -31,6 +31,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, most: int, key: str = "do
     return materialize(texts, docs.sparkSession, "labelled")[0]
 
 
-def broadcast_if_small(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if there are at most ``most``; else the join shuffles."""
-    return F.broadcast(rows) if rows.count() <= most else rows
+def broadcast_if_small(rows: DataFrame, most: int = 1_000_000, size: Column | None = None) -> DataFrame:
+    """Mark ``rows`` for broadcast if there are at most ``most``, else the join shuffles.
+
+    Rows of varying width give their ``size`` (such as a text length); its sum is then what counts.
+    """
+    held = rows.agg(F.sum(F.lit(1) if size is None else size)).first()[0] or 0
+    return F.broadcast(rows) if held <= most else rows

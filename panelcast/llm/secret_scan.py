@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from panelcast.llm.sampling import bounded_sample
 
 SPACE = r"[\x20\x09-\x0D]+"
-#: A run that is long enough to be a key, token or hash.
-CANDIDATE = r"[A-Za-z0-9+/_\-]{20,}={0,2}"
+#: A run that is long enough to be a key, token or hash; 8 characters do for an assigned value.
+CANDIDATE = r"""(?:[A-Za-z0-9+/_\-]{16,}|(?<=[=:]["']?)[A-Za-z0-9+/_\-]{8,})={0,2}"""
+#: How keys of well-known issuers begin.
+ISSUED = r"^(AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk_live_|rk_live_|xox[abps]-|SG\.)"
 #: Words that name a credential nearby.
 CREDENTIAL_WORDS = ["token", "secret", "password", "passwd", "apikey", "api_key", "access_key", "private_key", "auth",
                     "credential", "bearer", "key"]
@@ -24,18 +26,19 @@ COMMON_PAIRS = ["th", "he", "in", "er", "an", "re", "nd", "at", "on", "nt", "ha"
 DICTIONARY = ["example", "placeholder", "changeme", "sample", "test", "your", "name", "file", "path", "user", "data",
               "index", "value", "config", "module", "class", "http", "html", "image", "version", "static", "public",
               "tion", "ment", "ing", "keit", "heit", "lich", "schaft", "ation", "mente", "ción"]
-FEATURES = ["length", "transitions", "digit_share", "pair_share", "dictionary_share", "in_path", "quoted", "named"]
+FEATURES = ["length", "transitions", "digit_share", "pair_share", "dictionary_share", "in_path", "quoted", "named",
+            "issued"]
 
 
 def secret_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every run of 20 or more key characters with its neighbouring words and features.
+    """Every run of 16 or more key characters, or 8 after ``=`` or ``:``, with its neighbouring words and features.
 
     Returns ``key``, ``candidate``, ``before`` (up to two words), ``word`` (the word it stands in), ``after`` and
     the columns of ``FEATURES``. Each occurrence is a row. Null and empty texts have none.
     """
     whole = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).filter(F.col("_text").rlike(CANDIDATE))
     words = whole.select("_key", F.split("_text", SPACE).alias("_w"), F.size(F.split("_text", SPACE)).alias("_n"))
-    near = F.filter(F.transform("_w", lambda w, i: F.when(F.length(w) >= 20, F.struct(
+    near = F.filter(F.transform("_w", lambda w, i: F.when(F.length(w) >= 9, F.struct(
         w.alias("word"), F.concat_ws(" ", F.get("_w", i - 2), F.get("_w", i - 1)).alias("before"),
         F.get("_w", i + 1).alias("after")))), lambda x: x.isNotNull() & x["word"].rlike(CANDIDATE))
     found = (words.select("_key", F.explode(near).alias("_c")).select("_key", "_c.*")
@@ -53,21 +56,25 @@ def secret_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text")
         (1 - left("|".join(DICTIONARY)) / size).alias("dictionary_share"),
         F.col("word").rlike(r"://|[@\\]|\.[a-z]{2,4}\b|/.*/").cast("double").alias("in_path"),
         F.col("word").rlike(r"""["'`]""").cast("double").alias("quoted"),
-        context.rlike("|".join(CREDENTIAL_WORDS)).cast("double").alias("named"))
+        context.rlike("|".join(CREDENTIAL_WORDS)).cast("double").alias("named"),
+        F.col("candidate").rlike(ISSUED).cast("double").alias("issued"))
 
 
 def label_by_evidence(candidates: DataFrame) -> DataFrame:
     """Labelled findings for corpora that nobody has reviewed: adds ``is_secret``, keeping only clear cases.
 
-    A candidate is a secret if a credential word names it and it mixes letters and digits
-    unlike a word or path; it is none if nothing names it and it has no digits, or lies in a path, or
-    is mostly dictionary words. Others are left for the model to decide. Reviewed findings, where there are any, should be
-    used instead.
+    A candidate is a secret if it begins like the keys of a well-known issuer, or if a
+    credential word names it and it mixes letters and digits unlike a word or path. It is none
+    if nothing names it and it lacks letters or digits, lies in a path or is mostly
+    dictionary words. Others are left for the model to decide. Reviewed findings, where
+    there are any, should be used instead.
     """
+    digits = F.col("candidate").rlike("[0-9]")
     letters = F.col("candidate").rlike("[A-Za-z]")
-    mixed = letters & (F.col("digit_share") >= 0.1) & (F.col("dictionary_share") < 0.3) & (F.col("in_path") == 0)
-    plain = (F.col("digit_share") == 0) | (F.col("in_path") == 1) | (F.col("dictionary_share") >= 0.6)
-    label = F.when((F.col("named") == 1) & mixed, 1.0).when((F.col("named") == 0) & plain, 0.0)
+    issued = F.col("issued") == 1
+    mixed = letters & digits & (F.col("dictionary_share") < 0.3) & (F.col("in_path") == 0)
+    plain = ~issued & (~digits | ~letters | (F.col("in_path") == 1) | (F.col("dictionary_share") >= 0.6))
+    label = F.when(issued | (F.col("named") == 1) & mixed, 1.0).when((F.col("named") == 0) & plain, 0.0)
     return candidates.withColumn("is_secret", label).filter("is_secret is not null")
 
 
@@ -93,11 +100,11 @@ def confirmed_secrets(candidates: DataFrame, forest: RandomForestClassificationM
                       threshold: float = 0.5) -> DataFrame:
     """Candidates that the forest takes for secrets, with their ``probability``.
 
-    Without a forest, candidates that a credential word names are confirmed with probability 1, so
+    Without a forest, issued keys and candidates that a credential word names are confirmed with probability 1, so
     nothing is missed for want of training data.
     """
     if forest is None:
-        return candidates.filter("named = 1 and digit_share > 0").withColumn("probability", F.lit(1.0))
+        return candidates.filter("issued = 1 or named = 1 and digit_share > 0").withColumn("probability", F.lit(1.0))
     scored = forest.transform(_assembled(candidates))
     probability = F.element_at(vector_to_array("probability"), 2)
     return scored.select(*candidates.columns, probability.alias("_p")).filter(F.col("_p") >= threshold) \
@@ -105,5 +112,6 @@ def confirmed_secrets(candidates: DataFrame, forest: RandomForestClassificationM
 
 
 def redact(text: Column, secrets: Column, mark: str = "<SECRET>") -> Column:
-    """``text`` with every string of the array ``secrets`` replaced by ``mark``."""
-    return F.aggregate(secrets, text, lambda left, secret: F.replace(left, secret, F.lit(mark)))
+    """``text`` with every string of the array ``secrets`` replaced by ``mark``, long ones first."""
+    ordered = F.array_sort(secrets, lambda a, b: F.length(b) - F.length(a))
+    return F.aggregate(ordered, text, lambda left, secret: F.replace(left, secret, F.lit(mark)))

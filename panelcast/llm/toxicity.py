@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def _worded(rows: DataFrame, text: str) -> DataFrame:
 
 def fit_toxicity_model(spark: SparkSession, labelled: DataFrame, text: str = "text", label: str = "toxic",
                        identities: list[list[str]] | None = None, penalty: float = 1.0, max_rows: int = 20_000,
-                       max_words: int = 50_000, min_texts: int = 3, strength: float = 1e-5) -> ToxicityModel:
+                       max_words: int = 20_000, min_texts: int = 3, strength: float = 1e-5) -> ToxicityModel:
     """Logistic regression on the words of a text, with score changes between counterfactuals penalised.
 
     In every labelled text each identity term is swapped for each other term of its set.
@@ -50,17 +50,17 @@ def fit_toxicity_model(spark: SparkSession, labelled: DataFrame, text: str = "te
     the difference with both labels: log(1 + e^d) + log(1 + e^-d) is least at d = 0 and
     grows with the change either way. It weighs ``penalty`` times the number of texts it is found in.
 
-    Uses whole texts of about ``max_rows`` labelled rows chosen by hash, and words found in
-    ``min_texts`` of them. Rows with a null text or label are skipped. If there are no rows, or none with any such
+    Uses whole texts of about ``max_rows`` labelled rows chosen by hash, and the ``max_words``
+    commonest words found in at least ``min_texts`` of them. Rows with a null text or label are skipped. If there are no rows, or none with any such
     word, the model scores every text 0.
     """
     rows = labelled.select(F.col(text).alias("_text"), F.col(label).cast("double").alias("label")).dropna()
     rows = _worded(bounded_sample(rows, ["_text"], max_rows), "_text").select("_tokens", "label")
-    common = rows.select(F.explode(F.array_distinct("_tokens")).alias("word")).groupBy("word").count()
-    if common.filter(F.col("count") >= min_texts).isEmpty():
+    common = (rows.select(F.explode(F.array_distinct("_tokens")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+              .filter(F.col("n") >= min_texts).orderBy(F.desc("n"), "word").limit(max_words).collect())
+    if not common:
         return ToxicityModel(None, None)
-    words = CountVectorizer(inputCol="_tokens", outputCol="_counts", vocabSize=max_words, minDF=float(min_texts),
-                            binary=True).fit(rows)
+    words = CountVectorizerModel.from_vocabulary([r["word"] for r in common], "_tokens", "_counts").setBinary(True)
     real = _with_constant(words.transform(rows)).select("features", "label", F.lit(1.0).alias("weight"))
     swaps = _swaps(spark, rows, words.vocabulary, IDENTITY_TERMS if identities is None else identities, penalty)
     return ToxicityModel(words, fit_through_origin(real.unionByName(swaps) if swaps else real, strength, sparsity=1.0, weight="weight"))
