@@ -13,7 +13,7 @@ from panelcast.llm.sampling import bounded_sample
 from panelcast.session import materialize, ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 
 
 @dataclass
