@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
 def finite_or_null(col: Column) -> Column:
@@ -20,9 +20,9 @@ def round_half_even(col: Column, digits: int) -> Column:
 
 
 def parse_decimal(col: Column) -> Column:
-    """Trimmed text -> double when it is a plain decimal number, else NULL ('.', '#N/A', 'M')."""
+    """Trimmed text -> double when it is a decimal number (5e-05 too), else NULL ('.', '#N/A', 'M')."""
     t = F.trim(col)
-    return F.when(t.rlike(_PLAIN_DECIMAL), t.cast("double"))
+    return F.when(t.rlike(_DECIMAL), t.cast("double"))
 
 
 def argmax_label(col: Column) -> Column:

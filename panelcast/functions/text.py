@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,17 +13,11 @@ _INVISIBLE = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|
 _UNCLOSED_INVISIBLE = r"(?is)<script\b.*$|<style\b.*$|<!--.*$"
 _TAG = r"<[^>]*>"
 
-# Named character references decoded by html_to_text, as (entity, text) pairs.
-# '&amp;' is decoded last so that '&amp;lt;' becomes the literal '&lt;'.
-HTML_ENTITIES = [
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&nbsp;", " "),
-    ("&amp;", "&"),
-]
+# A named or numeric character reference.
+_REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+_AMPERSAND = r"&(?:amp|#0*38|#[xX]0*26);"
+# Characters that HTML names, apart from the ampersand.
+NAMED_CHARACTERS = {name: chr(code) for name, code in name2codepoint.items() if name != "amp"} | {"apos": "'", "nbsp": " "}
 
 
 def trim_space(col: Column) -> Column:
@@ -40,10 +36,23 @@ def delete_quotes(col: Column) -> Column:
 
 
 def decode_entities(col: Column) -> Column:
-    out = col
-    for entity, text in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(text))
-    return out
+    """Replace named and numeric character references by their characters; unknown ones stay.
+
+    Ampersands are decoded last, so that '&amp;lt;' becomes the literal '&lt;'.
+    """
+    found = F.array_distinct(F.regexp_extract_all(col, F.lit(_REFERENCE), F.lit(0)))
+    others = F.filter(found, lambda r: ~r.rlike(_AMPERSAND))
+    decoded = F.aggregate(others, col, lambda text, r: F.replace(text, r, _character(r)))
+    return F.regexp_replace(decoded, _AMPERSAND, "&")
+
+
+def _character(reference: Column) -> Column:
+    name = F.regexp_replace(reference, "[&#;]", "")
+    names = F.create_map(*[F.lit(x) for item in NAMED_CHARACTERS.items() for x in item])
+    code = F.when(name.rlike("^[xX]"), F.conv(F.substr(name, F.lit(2)), 16, 10)).otherwise(name).try_cast("int")
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    numeric = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    return F.coalesce(F.when(reference.startswith("&#"), numeric).otherwise(F.try_element_at(names, name)), reference)
 
 
 def strip_tags(col: Column) -> Column:

@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import materialize
+
 
 def select_rename(df: DataFrame, columns: Sequence[str] | None = None, rename: Mapping[str, str] | None = None,
                   drop: Sequence[str] = ()) -> DataFrame:
@@ -154,11 +156,11 @@ def global_row_number(df: DataFrame, order: Sequence, out: str = "rank") -> Data
     Rows are range partitioned on the order (Spark samples the bounds, so a partition
     holds a contiguous, size-balanced slice), numbered inside their partition, and
     shifted by the row counts of the partitions before theirs; those counts are one
-    small row per partition. Both branches read the same range exchange, so they see
-    the same partitions. Ties in ``order`` are numbered in an arbitrary order.
+    small row per partition. The partitioned rows are written once with their partition
+    number, so numbering and counts rest on the same partitions. Ties in ``order`` are numbered in an arbitrary order.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    ranged, _ = materialize(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()), df.sparkSession, "ordered")
     local = ranged.withColumn("_i", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     # One row per partition: the offsets are numbered in a single small window.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

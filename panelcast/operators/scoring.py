@@ -18,23 +18,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.text import truncate_text
 from panelcast.session import ship_package
 
-MAX_TOKENS = 256
-MAX_PROMPT_CHARS = 4096
 MAX_TRIES = 5
 
 
 # --- trainable classifier ----------------------------------------------------------------
 
-def text_classifier_pipeline(num_features: int = 1 << 18, max_tokens: int = MAX_TOKENS) -> Pipeline:
-    """Tokenise, keep the first ``max_tokens`` tokens, hash, weight by IDF, multinomial logistic."""
-    from pyspark.ml.feature import SQLTransformer
-    cut = SQLTransformer(statement=f"SELECT *, slice(all_tokens, 1, {max_tokens}) AS tokens FROM __THIS__")
+def text_classifier_pipeline(num_features: int = 1 << 18) -> Pipeline:
+    """Tokenise the whole text, hash, weight by IDF, multinomial logistic."""
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="all_tokens", pattern=r"\W+", minTokenLength=2),
-        cut,
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", minTokenLength=2),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
@@ -102,12 +96,14 @@ def prompted_scores(pairs: DataFrame, ask: Callable[[str, str], str], partitions
                     max_tries: int = MAX_TRIES) -> DataFrame:
     """Score distinct (ticker, article_id, text) pairs with a caller's chat function.
 
+    ``ask`` gets the whole text; a service with an input limit has to split it there.
+
     Runs in ``mapInPandas`` so calls are made on the executors; the partition
     count bounds how many calls run at once. Because a retried task repeats its
     calls, callers should write the result before reusing it.
     """
     ship_package(pairs.sparkSession)
-    pairs = pairs.select("ticker", "article_id", truncate_text(F.col("text"), MAX_PROMPT_CHARS).alias("text"))
+    pairs = pairs.select("ticker", "article_id", "text")
     pairs = pairs.dropDuplicates(["ticker", "article_id"])
     if partitions:
         pairs = pairs.repartition(partitions, "ticker", "article_id")

@@ -74,6 +74,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
     w = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         w = (w.option("header", True).option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT))
     if partition_by:
         w = w.partitionBy(*partition_by)
