@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.prefix_sums import with_totals_before
 from panelcast.session import materialize, ship_package
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
