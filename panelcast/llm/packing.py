@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.prefix_sums import with_totals_before
 from panelcast.session import materialize, ship_package
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 class WordTokenizer:
@@ -47,8 +47,8 @@ class WordTokenizer:
             self.known.clear()
         known = self.known
         new = list({w for words in split for w in words if w not in known})
-        for i in range(0, len(new), 50_000):
-            some = new[i:i + 50_000]
+        for i in range(0, len(new), 5_000):
+            some = new[i:i + 5_000]
             known.update(zip(some, self._plain(some)))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
