@@ -10,7 +10,7 @@ from panelcast.operators.relational import global_row_number
 from panelcast.operators.scoring import fit_text_classifier, classify_texts, keyword_responder, prompted_scores
 from panelcast.session import new_work_path
 from panelcast.sources.files import read_csv, write_table
-from panelcast.sources.web import climate_cells
+from panelcast.sources.web import article_pages, climate_cells, listing_items
 
 
 def test_every_rank_occurs_once_in_two_million_rows(spark):
@@ -55,6 +55,19 @@ def test_climate_page_without_a_table_gives_no_cells(spark):
     assert [(r["page_id"], r["station"], r["period"], r["reading"]) for r in got] == [(2, "A", "Jan", "31")]
 
 
+def test_divs_end_at_their_own_closing_tag(spark):
+    article = ('<div class="article-body"><p>one</p><div class="quote"><div><p>two</p></div></div><p>three</p></div>'
+               '<div><p>footer</p></div>')
+    listing = ('<div class="item-list"><h3 class="date">1 May 2020</h3><div class="big item"><div>x</div><a href="/a">A</a></div>'
+               '<h3 class="date">2 May 2020</h3><DIV class="item"><a href="/b">B</a></DIV></div><a href="/c">C</a>')
+    pages = spark.createDataFrame([(1, "u1", "article", article), (2, "u2", "listing", listing), (3, "u3", "article", "<div>no body</div>"),
+                                   (4, "u4", "article", None)],
+                                  "page_id bigint, url string, kind string, html string").withColumn("fetched_at", F.current_timestamp())
+    assert [(r["url"], r["body"]) for r in article_pages(pages).collect()] == [("u1", "one\ntwo\nthree")]
+    got = sorted((r["pos"], r["link"], str(r["heading_date"])) for r in listing_items(pages).collect())
+    assert got == [(0, "/a", "2020-05-01"), (1, "/b", "2020-05-02")]
+
+
 def test_csv_keeps_outer_spaces(spark):
     rows = spark.createDataFrame([("  a ", 1), ("b", 2)], "name string, n int")
     path = new_work_path(spark, "csv")
