@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.sampling import bounded_sample
+from panelcast.llm.sampling import bounded_sample_by
 from panelcast.session import materialize, ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -41,11 +41,12 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
                        max_words: int = 50_000, max_grams: int = 100_000, longest: int = 4) -> LanguageModel:
     """Learn from labelled texts (rows with a null text or language are skipped).
 
-    Fits on whole texts of about ``max_rows`` rows chosen by hash. Words and n-grams are
-    counted on Spark; only the ``max_words`` and ``max_grams`` commonest reach the driver.
+    Fits on whole texts of about ``max_rows`` rows of each language, chosen by hash, so a rare language is learned
+    however large the others are. Words and n-grams are counted on Spark; only the ``max_words`` and ``max_grams``
+    that are commonest within some language reach the driver.
     """
     rows = labelled.select(F.col(text).alias("_text"), F.col(lang).alias("_lang")).dropna()
-    rows = bounded_sample(rows, ["_text"], max_rows, labelled.select(lang).dropna().count())
+    rows = bounded_sample_by(rows, "_lang", ["_text"], max_rows, labelled.select(F.col(lang).alias("_lang")).dropna())
     words = (rows.select("_lang", F.explode(F.regexp_extract_all(F.lower("_text"), F.lit(r"\p{L}+"), F.lit(0))).alias("item"))
              .groupBy("_lang", "item").count())
     words, _ = materialize(words, labelled.sparkSession, "words")
@@ -60,10 +61,15 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
 
 
 def _frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, list[float]]:
-    """Smoothed log frequency per language of the ``most`` commonest items seen at least twice."""
+    """Smoothed log frequency per language of the ``most`` items, seen at least twice, that make up the largest
+    share of some language."""
     totals = {r[0]: r[1] for r in counts.groupBy("_lang").agg(F.sum("count")).collect()}
-    common = (counts.groupBy("item").agg(F.sum("count").alias("n"), F.map_from_entries(
-        F.collect_list(F.struct("_lang", "count"))).alias("by")).filter("n > 1").orderBy(F.desc("n"), "item").limit(most))
+    if not totals:
+        return {}
+    total = F.create_map(*[F.lit(x) for pair in totals.items() for x in pair])
+    common = (counts.groupBy("item").agg(F.sum("count").alias("n"), F.max(F.col("count") / total[F.col("_lang")]).alias("share"),
+                                         F.map_from_entries(F.collect_list(F.struct("_lang", "count"))).alias("by"))
+              .filter("n > 1").orderBy(F.desc("share"), "item").limit(most))
     return {r["item"]: [math.log((r["by"].get(x, 0) + 0.1) / (totals.get(x, 0) + 1)) for x in languages]
             for r in common.toLocalIterator()}
 

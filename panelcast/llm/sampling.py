@@ -20,6 +20,16 @@ def bounded_sample(rows: DataFrame, columns: list[str], most: int, held: int | N
     return rows.filter(F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) < int((1 << 30) * most / held))
 
 
+def bounded_sample_by(rows: DataFrame, group: str, columns: list[str], most: int, held: DataFrame) -> DataFrame:
+    """About ``most`` rows of each value of ``group``, chosen as in ``bounded_sample``; small groups are whole.
+
+    ``held`` has a row with the column ``group`` for every row, and the values are few enough to broadcast.
+    """
+    share = held.groupBy(group).agg((F.lit(float(most)) / F.count("*")).alias("_share"))
+    return rows.join(F.broadcast(share), group).filter(
+        F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) < F.col("_share") * (1 << 30)).drop("_share")
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, most: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Texts of about ``most`` labelled documents with the other columns of ``labels``, stored once.
 

@@ -14,6 +14,16 @@ def test_language_of_unseen_words_and_odd_rows(spark):
     assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "en"}
 
 
+def test_a_rare_language_is_learned_beside_a_large_one(spark):
+    rows = [(f"the house and the garden of their friend number{i} number{i}", "en") for i in range(3000)]
+    rows += [(f"das haus und der garten von ihrem freund {i}", "de") for i in range(4)]
+    model = language_id.fit_language_model(spark.createDataFrame(rows, "text string, lang string"), max_rows=100, max_words=40, max_grams=200)
+    assert model.languages == ["de", "en"] and {"haus", "und", "the", "house"} <= set(model.words)
+    docs = spark.createDataFrame([(1, "the friend of the garden"), (2, "der garten und das haus")], "doc_id long, text string")
+    got = {r["doc_id"]: r["lang_pred"] for r in language_id.predict_language(spark, docs, model).collect()}
+    assert got == {1: "en", 2: "de"}
+
+
 def test_grades_are_ordered(spark):
     rng = random.Random(2)
     words = lambda: " ".join(rng.choices(["we", "went", "home", "and", "ate", "all", "of", "it"], k=20))
