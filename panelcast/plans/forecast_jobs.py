@@ -68,12 +68,21 @@ def best_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     return best.select("feature", "variant", "cv_auc", "best", (~F.col("best")).alias("unimportant"))
 
 
-def interaction_search(spark: SparkSession, base_dir: str, best_score: float = 0.0,
+def interaction_search(spark: SparkSession, base_dir: str, best_score: float | None = None,
                        max_corr: float = 0.9) -> DataFrame:
+    """The gated pairwise formula of each continuous feature, see ``gated_pairs``."""
+    return gated_pairs(spark, panel_with_splits(spark, base_dir), best_score, max_corr)[0]
+
+
+def gated_pairs(spark: SparkSession, panel: DataFrame, best_score: float | None = None,
+                max_corr: float = 0.9) -> tuple[DataFrame, DataFrame]:
     """For each continuous feature, the best pairwise formula with a later feature by
     cross-validated AUC, accepted when its largest |r| with the base features is below
-    ``max_corr`` or its AUC beats ``best_score``, and never when |r| = 1."""
-    panel = panel_with_splits(spark, base_dir)
+    ``max_corr`` or its AUC beats ``best_score`` (by default the best AUC of a single
+    feature), and never when |r| = 1. Also returns the values (name, month_end, value) of all formulas."""
+    if best_score is None:
+        single = _train_folds(panel).select(F.col("feature").alias("candidate"), "value", F.col("target").alias("label"), "fold")
+        best_score = SE.univariate_cv_auc(single).agg(F.max("cv_auc")).first()[0] or 0.0
     continuous = column_profile(panel.where(F.col("split") == "train")).where("continuous").select("feature")
     pairs = FE.pairwise_candidates(panel).join(continuous.withColumnRenamed("feature", "a"), "a", "left_semi")
     pairs, _ = materialize(pairs, spark, "pairs")
@@ -93,7 +102,7 @@ def interaction_search(spark: SparkSession, base_dir: str, best_score: float = 0
     r = F.coalesce(F.col("max_abs_corr"), F.lit(0.0))
     accept = ((r < max_corr) | (F.col("cv_auc") > best_score)) & (F.round(r, 12) != 1.0)
     return out.select(F.col("a").alias("feature"), F.col("candidate").alias("name"), "op", "cv_auc",
-                      "max_abs_corr", accept.alias("accepted"))
+                      "max_abs_corr", accept.alias("accepted")), pairs.select("name", "month_end", "value")
 
 
 def correlated_family_reduce(spark: SparkSession, base_dir: str, threshold: float = 0.95) -> DataFrame:
@@ -101,7 +110,24 @@ def correlated_family_reduce(spark: SparkSession, base_dir: str, threshold: floa
     above ``threshold`` with an earlier member; when there are two or more, a rank-1
     projection and a cluster label of them are built and the best of the two by CV AUC
     is chosen. Returns (family, feature, role, cv_auc, chosen)."""
-    panel = panel_with_splits(spark, base_dir)
+    return family_choices(spark, panel_with_splits(spark, base_dir), threshold)[0]
+
+
+def reduce_families(spark: SparkSession, panel: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """``panel`` with the correlated members of each family replaced by the chosen, scaled feature."""
+    choices, values = family_choices(spark, panel, threshold)
+    choices, _ = materialize(choices, spark, "families")
+    months = panel.select("month_end", "split", "target").distinct()
+    added = (values.join(choices.where("chosen").select("feature"), "feature", "left_semi").join(months, "month_end")
+             .select("month_end", "split", "target", "feature", "value"))
+    added = FE.standard_scale(added).select("month_end", "split", "target", "feature", F.col("scaled").alias("value"))
+    kept = panel.join(choices.where("role = 'member'").select("feature"), "feature", "left_anti")
+    return kept.select(*added.columns).unionByName(added)
+
+
+def family_choices(spark: SparkSession, panel: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``correlated_family_reduce`` for ``panel``, and the values (feature, month_end, value) of the
+    features built."""
     fam = F.regexp_extract("feature", r"^([^_]+)_", 1)
     train = panel.where(F.col("split") == "train").withColumn("family", fam)
     sizes = train.groupBy("family").agg(F.count_distinct("feature").alias("n")).where(F.col("n") > 2)
@@ -114,6 +140,7 @@ def correlated_family_reduce(spark: SparkSession, base_dir: str, threshold: floa
         by_family.setdefault(row["family"], []).append(row["feature"])
     schema = "family string, feature string, role string, cv_auc double, chosen boolean"
     out = spark.createDataFrame([], schema)
+    values = spark.createDataFrame([], "feature string, month_end date, value double")
     labels = _train_folds(panel).select("month_end", "target", "fold").distinct()
     for family, names in sorted(by_family.items()):
         if len(names) < 2:
@@ -122,6 +149,7 @@ def correlated_family_reduce(spark: SparkSession, base_dir: str, threshold: floa
         clus = IM.cluster_feature(panel, names).select("month_end", F.col("cluster").cast("double").alias("value"))
         cands = (proj.select(F.lit(f"{family}_svd1").alias("candidate"), "month_end", "value")
                  .unionByName(clus.select(F.lit(f"{family}_cluster").alias("candidate"), "month_end", "value")))
+        values = values.unionByName(cands.withColumnRenamed("candidate", "feature"))
         rows = cands.join(labels, "month_end").select("candidate", "value",
                                                                    F.col("target").alias("label"), "fold")
         sc = SE.univariate_cv_auc(rows)
@@ -131,7 +159,7 @@ def correlated_family_reduce(spark: SparkSession, base_dir: str, threshold: floa
                           "cv_auc", F.col("best").alias("chosen"))
         mem = spark.createDataFrame([(family, n, "member", None, False) for n in sorted(names)], schema)
         out = out.unionByName(mem).unionByName(added)
-    return out
+    return out, values
 
 
 PRESETS = {
@@ -208,7 +236,7 @@ def with_horizon(panel: DataFrame, horizon: int = 0) -> DataFrame:
 
 def build_model_matrix(spark: SparkSession, base_dir: str, val: bool = False, rounds: int = 2,
                        n_select: int = 10, horizon: int = 0) -> DataFrame:
-    """Label, split, impute, generate, scale, de-duplicate and select: the long model matrix
+    """Label, split, impute, generate, scale, reduce, de-duplicate and select: the long model matrix
     (month_end, split, label, feature, value)."""
     panel = panel_with_splits(spark, base_dir, val=val)
     panel = with_horizon(panel, horizon)
@@ -216,21 +244,13 @@ def build_model_matrix(spark: SparkSession, base_dir: str, val: bool = False, ro
     imputed = IM.iterative_impute(spark, panel, rounds=rounds).join(labels, "month_end")
     imputed, _ = materialize(imputed.select("month_end", "split", "target", "feature", "value"), spark, "imputed")
     # Generate: the accepted pairwise formula of each continuous feature.
-    continuous = [r[0] for r in column_profile(imputed.where(F.col("split") == "train"))
-                  .where("continuous").select("feature").collect()]
-    gen = FE.pairwise_candidates(imputed.where(F.col("feature").isin(continuous)))
-    gen = gen.join(labels, "month_end")
-    folds = contiguous_folds(labels.where(F.col("split") == "train"), "month_end")
-    rows = (gen.join(folds, "month_end")
-               .select(F.col("name").alias("candidate"), "a", "value", F.col("target").alias("label"), "fold"))
-    scored = SE.univariate_cv_auc(rows).join(rows.select("candidate", "a").distinct(), "candidate")
-    winners = [r[0] for r in SE.best_per_group(scored, "a", "cv_auc", "candidate")
-               .where("best").select("candidate").collect()]
-    generated = gen.where(F.col("name").isin(winners)).select("month_end", "split", "target",
-                                                             F.col("name").alias("feature"), "value")
+    found, values = gated_pairs(spark, imputed)
+    generated = (values.join(found.where("accepted").select("name"), "name", "left_semi").join(labels, "month_end")
+                 .select("month_end", "split", "target", F.col("name").alias("feature"), "value"))
     allf = imputed.unionByName(generated)
     scaled = FE.standard_scale(allf).select("month_end", "split", "target", "feature", F.col("scaled").alias("value"))
     scaled, _ = materialize(scaled, spark, "scaled")
+    scaled, _ = materialize(reduce_families(spark, scaled), spark, "reduced")
     dups = FE.duplicate_features(scaled)
     kept = scaled.join(dups.select("feature"), "feature", "left_anti")
     chosen = importance_ranking(spark, kept, n_select).where(F.col("preset") == "union").select("feature")
