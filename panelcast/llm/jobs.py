@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import (decontamination, jaccard_join, language_id, packing, quality_classifier, quality_rules,
+from panelcast.llm import (binary_codes, decontamination, jaccard_join, language_id, packing, quality_classifier, quality_rules,
                            secret_scan, sharding, toxicity, url_templates)
 from panelcast.llm.sampling import broadcast_if_small, labelled_texts
 from panelcast.session import materialize
@@ -110,6 +110,11 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(spark, _table(spark, base_dir, "documents"))
 
 
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth embedding."""
+    return binary_codes.nearest_vectors(spark, _table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the classifier rates as poor text."""
     return _rated(docs, _table(spark, base_dir, "labels")).filter("tail_1 >= 0.5").select(*docs.columns)
