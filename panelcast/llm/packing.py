@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from string import ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +13,20 @@ from pyspark.sql import functions as F
 from panelcast.llm.prefix_sums import with_totals_before
 from panelcast.session import materialize, ship_package
 
-CACHED_WORDS = 400_000
+#: Words whose ids a worker remembers, in each of two generations.
+CACHED_WORDS = 200_000
+#: Bytes of text that a worker encodes at once.
+BYTES_AT_ONCE = 8_000_000
 
 
 class WordTokenizer:
-    """Encodes texts with a public tokenizer, remembering the ids of words seen before.
+    """Encodes columns of texts with a public tokenizer, each distinct word of a batch once.
 
     Tokenizers that drop white space encode each word on its own, so the ids of a text
-    are those of its words in turn. Whether a tokenizer does so is tested once; others
-    encode whole texts. At most ``CACHED_WORDS`` words are remembered at a time.
+    are those of its words in turn. Whether a tokenizer does so, whether signs after a
+    letter start a new token, and whether A to Z may be lower-cased first, is tested
+    once; tokenizers that keep white space encode whole texts. Special tokens that
+    stand in a text get their own ids, as the tokenizer gives them.
     """
 
     def __init__(self, definition: str):
@@ -28,29 +35,60 @@ class WordTokenizer:
 
         self.np = np
         self.encoder = Tokenizer.from_str(definition)
-        self.encoder.encode_special_tokens = True
         self.type = "<u2" if self.encoder.get_vocab_size() <= 1 << 16 else "<u4"
+        self.special = [t.content for t in self.encoder.get_added_tokens_decoder().values()]
         apart, one, two = (self._plain([t])[0] for t in ("no one's  \n here", "no one's", "here"))
-        self.by_word = apart == one + two and self._plain([" \n "])[0] == b""
+        self.by_word = apart == one + two and self._plain([" \n "])[0] == b"" and not any(set(t) & {" ", "\n"} for t in self.special)
+        joined = "it's 'x' (y2k), a.b\u0301.c z!"
+        self.ends_words = self._plain([joined]) == self._plain([re.sub(r"([a-z])([^a-z\s\u0301])", r"\1 \2", joined)])
+        spelled = " ".join([*ascii_uppercase, ascii_uppercase])
+        self.ignores_case = self._plain([spelled]) == self._plain([spelled.lower()])
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.encoder.encode_batch_fast(texts, add_special_tokens=False)
         return [self.np.array(e.ids, dtype=self.type).tobytes() for e in found]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        if not self.by_word:
-            return self._plain(texts)
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+    def encode(self, texts, end_id: int):
+        """The number of ids of each text of an Arrow column, and the packed ids, each text's ended by ``end_id``."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        np, texts = self.np, texts.fill_null("")
+        if self.by_word:
+            special = any(pc.any(pc.match_substring(texts, t, ignore_case=True)).as_py() for t in self.special)
+            if self.ends_words and not special:
+                texts = pc.replace_substring_regex(texts, r"(\pL)([^\pL\pM\s])", r"\1 \2")
+            if self.ignores_case and not special:
+                texts = pc.ascii_lower(texts)
+            parts = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+            ends, words = parts.offsets.to_numpy()[1:] - parts.offsets[0].as_py(), parts.flatten().dictionary_encode()
+            own, places = self._ids(words.dictionary.to_pylist()), words.indices.to_numpy()
+        else:
+            own, places = self._plain(texts.to_pylist()), np.arange(len(texts))
+            ends = places + 1
+        sizes = np.fromiter(map(len, own), "i8", len(own)) // np.dtype(self.type).itemsize
+        firsts, lengths = (np.cumsum(sizes) - sizes)[places], sizes[places]
+        after = np.cumsum(lengths)
+        tokens = np.frombuffer(b"".join(own), self.type)[np.repeat(firsts - after + lengths, lengths) + np.arange(lengths.sum())]
+        stops = np.concatenate([[0], after])[ends]
+        packed = np.insert(tokens, stops, end_id)
+        offsets = np.concatenate([[0], stops + np.arange(1, len(stops) + 1)])
+        bounds = pa.py_buffer((offsets * packed.itemsize).astype("i4"))
+        return pa.array(np.diff(offsets)), pa.Array.from_buffers(pa.binary(), len(stops), [None, bounds, pa.py_buffer(packed)])
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The packed ids of distinct words. Those not met for long are forgotten."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        for i in range(0, len(new), 5_000):
-            some = new[i:i + 5_000]
+            self.before, self.known = self.known, {}
+        known, before = self.known, self.before
+        known.update((w, before[w]) for w in words if w not in known and w in before)
+        new = [w for w in words if w not in known]
+        for at in range(0, len(new), 5_000):
+            some = new[at:at + 5_000]
             known.update(zip(some, self._plain(some)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        return [known[w] for w in words]
 
 
 _TOKENIZERS: dict[int, WordTokenizer] = {}
@@ -65,6 +103,20 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return _TOKENIZERS[key]
 
 
+def _slices(batch, column: int, most: int):
+    """Cut an Arrow batch where the bytes of a text column reach ``most``; longer texts stand alone."""
+    import pyarrow.compute as pc
+
+    start, held = 0, 0
+    for at, size in enumerate(pc.binary_length(batch.column(column)).fill_null(0).to_pylist()):
+        if at > start and held + size > most:
+            yield batch.slice(start, at - start)
+            start, held = at, 0
+        held += size
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_id: int,
              key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """Token ids of every whole text, stored once: ``_row``, ``key``, ``source``, ``doc_tokens``, ``ids``.
@@ -81,15 +133,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, tokenizer_file: str, end_id:
         import pyarrow as pa
 
         tok = _tokenizer(shared.value)
-        end = tok.np.array([end_id], dtype=tok.type).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                ids = [x + end for x in tok.encode([t or "" for t in part.column(2).to_pylist()])]
-                counts = [len(x) // len(end) for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
-                    names=["_key", "_source", "doc_tokens", "ids"])
+            for part in _slices(batch, 2, BYTES_AT_ONCE):
+                counts, ids = tok.encode(part.column(2), end_id)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), counts, ids],
+                                                 names=["_key", "_source", "doc_tokens", "ids"])
 
     rows = docs.select(F.col(key).alias("_key"), F.col(source).cast("string").alias("_source"),
                        F.col(text).cast("string").alias("_text"))

@@ -64,7 +64,7 @@ def test_packed_sequences_hold_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices(["the", "garden", "naïve", "x1", "\n"], k=rng.randrange(400))), f"s{i % 3}") for i in range(60)]
-    rows += [(100, None, None), (101, "", "s0")]
+    rows += [(100, None, None), (101, "", "s0"), (102, "it's (A.B) e\u0301.x\ty2k \"Ünd\", z!", "s0"), (103, "x<|endoftext|>y <|EndOfText|>", "s1")]
     packed = packing.pack_mixture(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), path, window=256).collect()
     tokenizer = Tokenizer.from_file(path)
     for key, text, _ in rows:
