@@ -102,17 +102,21 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, items: DataFrame, t
                        min_chars: int = 40, min_bits: int = 30, block: int = 5_000) -> DataFrame:
     """The documents in which ``benchmark_hits`` finds nothing, with all their columns.
 
-    Rows are judged where they are read, so null and repeated keys do no harm.
+    Rows are judged where they are read, so null and repeated keys do no harm. An empty table stays empty.
     """
+    words_column = "_words"
+    while words_column in docs.columns:
+        words_column = f"_{words_column}"
+
     def clean(batches, match, ids):
         import pyarrow as pa
 
         for batch in batches:
-            keep = pa.array([not match(words) for words in batch.column("_words").to_pylist()], pa.bool_())
-            yield batch.drop_columns(["_words"]).filter(keep)
+            keep = pa.array([not match(words) for words in batch.column(words_column).to_pylist()], pa.bool_())
+            yield batch.drop_columns([words_column]).filter(keep)
 
     for shared in _blocks(spark, items, item_key, item_text, min_chars, min_bits, block):
-        rows = docs.withColumn("_words", plain_words(F.col(text)))
+        rows = docs.withColumn(words_column, plain_words(F.col(text)))
         docs = rows.mapInArrow(_with_matcher(clean, shared, error_rate, min_chars), docs.schema)
     return docs
 

@@ -144,17 +144,20 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark; every document stays.
 
-    Findings are joined back by a hash of the text, so null and repeated ids do no harm.
+    Findings are joined back by a hash of the text, so null and repeated ids do no harm. Other columns stay,
+    whatever their names.
     """
     own = F.xxhash64("text")
     found = _secrets(spark, docs.select(own.alias("_text_hash"), "text"), "_text_hash")
     secrets, _ = materialize(found.groupBy("_text_hash").agg(F.collect_set("candidate").alias("_secrets")), spark, "secrets")
-    clean = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("_secrets")))
-    marked = docs.join(broadcast_if_small(secrets, 20_000_000, F.length(F.concat_ws(" ", "_secrets")) + 16), own == F.col("_text_hash"), "left").withColumn("text", clean)
+    secrets = broadcast_if_small(secrets, 20_000_000, F.length(F.concat_ws(" ", "_secrets")) + 16)
+    rows = docs.select(F.struct("*").alias("_row"), own.alias("_text_hash")).join(secrets, "_text_hash", "left")
+    unchanged = F.col("_secrets").isNull()
+    clean = F.when(unchanged, F.col("_row.text")).otherwise(secret_scan.redact(F.col("_row.text"), F.col("_secrets")))
+    columns = {c: F.col("_row")[c] for c in docs.columns} | {"text": clean}
     if "n_chars" in docs.columns:
-        marked = marked.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(
-            F.length("text").cast("long")))
-    return marked.select(*docs.columns)
+        columns["n_chars"] = F.when(unchanged, F.col("_row.n_chars")).otherwise(F.length(clean).cast("long"))
+    return rows.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -100,6 +100,8 @@ def predict_language(spark: SparkSession, docs: DataFrame, model: LanguageModel,
 
         def judge(text):
             words = WORD.findall((text or "").lower())
+            if not any(map(str.isalpha, words)) and not any(map(str.isalpha, "".join(words))):
+                words = []  # number signs such as a raised 2 match too
             if not words or not size:
                 return "und", 0.0
             total = np.zeros(size)

@@ -72,16 +72,18 @@ def fit_quality_model(rated: DataFrame, grades: int, text: str = "text", grade:
 def rate_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Add ``expected_grade`` and ``tail_1`` .. ``tail_n``, the probability of each grade or a better one.
 
-    All rows and columns of ``docs`` stay (columns of these names are replaced). A null text is rated as an empty one.
+    All rows and columns of ``docs`` stay, whatever their names (columns of these names are replaced). A null text is
+    rated as an empty one; repeated rows are all rated; an empty table stays empty.
     """
     steps = len(model.thresholds)
     added = ["expected_grade", *[f"tail_{k}" for k in range(1, steps + 1)]]
     kept = [c for c in docs.columns if c not in added]
+    rows = docs.select(F.struct(*kept).alias("_row"), F.col(text).alias("_text"))
     if model.weights is None:
-        scored = docs.select(*kept, F.lit(0.0).alias("_score"))
+        scored = rows.select("_row", F.lit(0.0).alias("_score"))
     else:
-        marked = _hashed(docs, text, model.buckets).withColumns({f"_at{k}": F.lit(0.0) for k in range(steps)})
+        marked = _hashed(rows, "_text", model.buckets).withColumns({f"_at{k}": F.lit(0.0) for k in range(steps)})
         joined = VectorAssembler(inputCols=["_text_vector", *[f"_at{k}" for k in range(steps)]], outputCol="features")
-        scored = margin(model.weights, joined.transform(marked), "_score").select(*kept, "_score")
+        scored = margin(model.weights, joined.transform(marked), "_score").select("_row", "_score")
     tails = [logistic(F.col("_score") - t) for t in model.thresholds]
-    return scored.select(*kept, sum(tails, F.lit(0.0)).alias(added[0]), *[t.alias(n) for t, n in zip(tails, added[1:])])
+    return scored.select("_row.*", sum(tails, F.lit(0.0)).alias(added[0]), *[t.alias(n) for t, n in zip(tails, added[1:])])

@@ -26,6 +26,8 @@ VALUE = r"""\\?"[^"\r\n]+"|\\?'[^'\r\n]+'|`[^`\r\n]+`|\\?["'`]?[^\s"'`]\S*+"""
 ASSIGNMENT = rf"({NAME}{SIGN})({VALUE})(\S*+)(?:\s++(\S++))?"
 #: Only the name is consumed, so an assignment within the value of another one is found too.
 ASSIGNMENTS = f"(?i)(?=({ASSIGNMENT})){NAME}"
+#: The password of a user in a URL.
+URL_PASSWORD = r"(?i)(\b[a-z][a-z0-9+.\-]{1,20}://[^\s:/@]{0,64}:)([^\s/@]+)@"
 #: Shorter secrets are ordinary strings elsewhere in a text.
 UNMISTAKABLE = 8
 #: Frequent English letter pairs; ordinary words are made of them, random keys are not.
@@ -42,13 +44,13 @@ FEATURES = ["length", "transitions", "digit_share", "pair_share", "dictionary_sh
 
 def secret_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every run of 16 or more key characters, or 8 after ``=`` or ``:``, and every value assigned to a credential's
-    name, with its neighbouring words and features.
+    name or to the user of a URL, with its neighbouring words and features.
 
     Returns ``key``, ``candidate``, ``before`` (up to two words), ``word`` (the word it stands in), ``after`` and
     the columns of ``FEATURES``. Each occurrence is a row. Null and empty texts have none. Assigned values are
     whole, signs included; their neighbouring words begin at the name.
     """
-    found = _key_runs(docs, key, text).unionByName(_assigned_values(docs, key, text))
+    found = _key_runs(docs, key, text).unionByName(_assigned_values(docs, key, text)).unionByName(_url_passwords(docs, key, text))
     size = F.length("candidate")
     lower = F.lower("candidate")
     left = lambda pattern, value=lower: F.length(F.regexp_replace(value, pattern, ""))
@@ -96,6 +98,14 @@ def _assigned_values(docs: DataFrame, key: str, text: str) -> DataFrame:
         .withColumn("in_path", F.col("candidate").rlike(r"://|\w@[\w\-]+\.[a-z]|^[~.]{0,2}[/\\]|\.[a-z]{2,4}$")))
 
 
+def _url_passwords(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Passwords in URLs, as values assigned to the word ``password``."""
+    holding = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).filter(F.contains("_text", F.lit("://")))
+    urls = holding.select("_key", F.explode(F.regexp_extract_all("_text", F.lit(URL_PASSWORD), F.lit(0))).alias("word"))
+    return urls.select("_key", "word", F.lit("password").alias("before"), F.lit("").alias("after"),
+                       F.regexp_extract("word", URL_PASSWORD, 2).alias("candidate"), F.lit(False).alias("in_path"))
+
+
 def label_by_evidence(candidates: DataFrame) -> DataFrame:
     """Labelled findings for corpora that nobody has reviewed: adds ``is_secret``, keeping only clear cases.
 

@@ -89,12 +89,13 @@ def _swaps(spark: SparkSession, rows: DataFrame, vocabulary: list[str], identiti
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1, higher: likelier toxic) for every whole text; other columns stay.
+    """Add ``score`` (0 to 1, higher: likelier toxic) for every whole text; other columns stay, whatever their names.
 
-    Only the words decide. A null text scores as an empty one.
+    Only the words decide. A null text scores as an empty one; repeated rows score alike; an empty table stays empty.
     """
     kept = [c for c in docs.columns if c != "score"]
     if model.weights is None:
         return docs.select(*kept, F.lit(0.0).alias("score"))
-    ready = _with_constant(model.words.transform(_worded(docs, text)))
-    return margin(model.weights, ready, "_score").select(*kept, logistic(F.col("_score")).alias("score"))
+    rows = docs.select(F.struct(*kept).alias("_row"), F.col(text).alias("_text"))
+    ready = _with_constant(model.words.transform(_worded(rows, "_text")))
+    return margin(model.weights, ready, "_score").select("_row.*", logistic(F.col("_score")).alias("score"))

@@ -9,9 +9,9 @@ from panelcast.llm import language_id, packing, quality_classifier, sharding, to
 def test_language_of_unseen_words_and_odd_rows(spark):
     rows = [("the house and the garden of their friend", "en"), ("das haus und der garten von ihrem freund", "de")] * 5
     model = language_id.fit_language_model(spark.createDataFrame(rows + [(None, "en"), ("x", None)], "text string, lang string"))
-    docs = spark.createDataFrame([(1, "the gardens"), (2, "der gartenzaun"), (3, None), (4, "123 !"), (5, "the " * 9000)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "the gardens"), (2, "der gartenzaun"), (3, None), (4, "123 !"), (5, "the " * 9000), (6, "² ½ ③")], "doc_id long, text string")
     got = {r["doc_id"]: r["lang_pred"] for r in language_id.predict_language(spark, docs, model).collect()}
-    assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "en"}
+    assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "en", 6: "und"}
 
 
 def test_a_rare_language_is_learned_beside_a_large_one(spark):
