@@ -16,7 +16,7 @@ from panelcast.session import materialize, ship_package
 #: Words whose ids a worker remembers, in each of two generations.
 CACHED_WORDS = 200_000
 #: Bytes of text that a worker encodes at once.
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 4_000_000
 
 
 class WordTokenizer:
@@ -71,7 +71,9 @@ class WordTokenizer:
         sizes = np.fromiter(map(len, own), "i8", len(own)) // np.dtype(self.type).itemsize
         firsts, lengths = (np.cumsum(sizes) - sizes)[places], sizes[places]
         after = np.cumsum(lengths)
-        tokens = np.frombuffer(b"".join(own), self.type)[np.repeat(firsts - after + lengths, lengths) + np.arange(lengths.sum())]
+        taken = np.arange(lengths.sum(), dtype="i4")
+        taken += np.repeat((firsts - after + lengths).astype("i4"), lengths)
+        tokens = np.frombuffer(b"".join(own), self.type)[taken]
         stops = np.concatenate([[0], after])[ends]
         packed = np.insert(tokens, stops, end_id)
         offsets = np.concatenate([[0], stops + np.arange(1, len(stops) + 1)])
