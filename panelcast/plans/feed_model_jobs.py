@@ -141,7 +141,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str, seed: int = 42) -> DataF
     path = new_work_path(spark, "forest_model")
     model.write().overwrite().save(path)
     fresh = spark.newSession()
-    loaded = RandomForestClassificationModel.load(path)
+    loaded = RandomForestClassificationModel.read().session(fresh).load(path)
     test_fresh = MO.assembler(FEATURES).transform(fresh.read.parquet(mpath).where(F.col("split") == "test"))
     a = model.transform(m.where(F.col("split") == "test")).select("item_id", MO.positive_probability().alias("p_saved"))
     b = loaded.transform(test_fresh).select("item_id", MO.positive_probability().alias("p_loaded"))

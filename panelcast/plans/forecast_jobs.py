@@ -25,7 +25,7 @@ from panelcast.operators.splits import chronological_split, contiguous_folds
 from panelcast.operators.stats import column_profile, pairwise_correlations
 from panelcast.plans.feature_jobs import panel_with_splits
 from panelcast.plans.feed_model_jobs import feed_matrix, fixed_scorer_predictions
-from panelcast.session import materialize, new_work_path
+from panelcast.session import materialize, new_work_path, shared_dir
 from panelcast.sources.tables import read_table
 
 TRANSFORM_ORDER = ["raw", "log1p", "sqrt", "log1p_sqrt", "pow_0.25", "pow_2", "box_cox", "yeo_johnson"]
@@ -325,24 +325,32 @@ def blend_member_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     return EN.member_importance(blend_weight_search(spark, base_dir), ["a", "b", "c"])
 
 
-def run_log_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log the feed leaderboard as one run (models, metrics per split, features) and return the log."""
+def run_log_path(spark: SparkSession) -> str:
+    """The run log of all runs that share this work folder."""
+    return f"{shared_dir(spark)}/run-log"
+
+
+def run_log_append(spark: SparkSession, base_dir: str, log_path: str | None = None) -> DataFrame:
+    """Log the feed leaderboard as one run (models, metrics per split, features) and return the log.
+
+    The log lasts from run to run, so each run gets the next id.
+    """
     board = leaderboard(_feed_predictions(spark, base_dir))
     metrics = board.select("model", F.explode(F.array(
         F.struct(F.lit("train").alias("split"), F.lit("accuracy").alias("metric"), F.col("train_acc").alias("value")),
         F.struct(F.lit("test").alias("split"), F.lit("accuracy").alias("metric"), F.col("test_acc").alias("value")),
         F.struct(F.lit("test").alias("split"), F.lit("roc_auc").alias("metric"), F.col("test_auc").alias("value")))
     ).alias("m")).select("model", "m.*")
-    path = new_work_path(spark, "run_log")
+    path = log_path or run_log_path(spark)
     EN.append_run(spark, path, ["a", "b", "c"], metrics, ["score", "relevance", "hour"])
     return spark.read.schema(EN.RUN_LOG_SCHEMA).parquet(path)
 
 
 def direction_forecast(spark: SparkSession, base_dir: str, trials_per_round: int = 100, rounds: int = 3) -> DataFrame:
-    """End to end: model matrix with a validation split, roster fits, blend weights searched
+    """End to end, from each month's features to the next month's target: model matrix with a validation split, roster fits, blend weights searched
     on validation months, blended test probabilities; the leaderboard and a run record are
     written to the shared folder. Returns (month_end, p, predicted, label) for test months."""
-    matrix = build_model_matrix(spark, base_dir, val=True)
+    matrix = build_model_matrix(spark, base_dir, val=True, horizon=1)
     preds = predict_roster(spark, matrix)
     models = sorted(r[0] for r in preds.select("model").distinct().collect())
     val = preds.where(F.col("split") == "validation").withColumnRenamed("month_end", "item_id")
@@ -358,7 +366,7 @@ def direction_forecast(spark: SparkSession, base_dir: str, trials_per_round: int
     metrics = board.select("model", F.lit("test").alias("split"), F.lit("accuracy").alias("metric"),
                            F.col("test_acc").alias("value"))
     feats = sorted(r[0] for r in matrix.select("feature").distinct().collect())
-    EN.append_run(spark, new_work_path(spark, "run_log"), models, metrics, feats)
+    EN.append_run(spark, run_log_path(spark), models, metrics, feats)
     test = blend.where(F.col("split") == "test")
     return test.select("month_end", F.col("blend").alias("p"),
                        F.when(F.col("blend") > 0.5, 1).otherwise(0).alias("predicted"), "label")

@@ -30,3 +30,9 @@ def test_member_importance_matches_numpy(spark):
     for m, e in zip(models, _expected(rows, models)):
         assert abs(got[m] - e) < 1e-9, m
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_each_run_gets_the_next_id(spark, sf_dir):
+    from panelcast.plans.forecast_jobs import run_log_append
+    first, second = (max(r["run_id"] for r in run_log_append(spark, sf_dir).collect()) for _ in range(2))
+    assert second == first + 1
