@@ -77,6 +77,23 @@ def drop_sparse_keys(long: DataFrame, key: str, value: str = "value", threshold:
     return long.join(share.where(F.col("s") <= threshold).select(key), key, "left_semi")
 
 
+def drop_sparse_series(long: DataFrame, series: str, period: str, value: str, threshold: float = 0.2) -> DataFrame:
+    """Drop whole series that are missing in more than ``threshold`` of all periods of the table.
+
+    The periods are those of all series together. A series is missing where it has no row or
+    only null or NaN values, so repeated rows count once. Rows without a series or period are left out; all
+    other rows and columns of the series that stay are returned unchanged.
+    """
+    rows = long.where(F.col(series).isNotNull() & F.col(period).isNotNull())
+    known = F.col(value).isNotNull()
+    if dict(rows.dtypes)[value] in ("double", "float"):
+        known &= ~F.isnan(value)
+    per_cell = rows.groupBy(series, period).agg(F.max(known).alias("_known"))
+    periods = per_cell.select(period).distinct().count()
+    kept = per_cell.groupBy(series).agg(F.count_if("_known").alias("_n")).where(1 - F.col("_n") / F.lit(periods) <= threshold)
+    return rows.join(kept.select(series), series, "left_semi").select(*long.columns)
+
+
 def left_align(frames: Sequence[DataFrame], on: Sequence[str], suffixes: Sequence[str] | None = None) -> DataFrame:
     """Chain of left joins: the first frame sets the rows; only clashing columns get a suffix
     (``_1``, ``_2``... or the given ones)."""

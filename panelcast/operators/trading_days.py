@@ -39,6 +39,19 @@ def sums_on_trading_days(prices: DataFrame, values: DataFrame, measures: Sequenc
             .agg(F.max("price").alias("price"), *[F.sum(m).alias(m) for m in measures]))
 
 
+def placed_on_trading_days(prices: DataFrame, dated: DataFrame) -> DataFrame:
+    """The distinct (ticker, day) of ``dated`` with ``trading_day``, the ticker's first trading day on or after it.
+
+    Days before a ticker's first trading day or after its last are left out.
+    """
+    days = prices.select("ticker", "day", F.col("day").alias("_priced"))
+    both = days.unionByName(dated.select("ticker", "day").distinct(), allowMissingColumns=True)
+    ahead, whole = Window.partitionBy("ticker").orderBy(F.desc("day")), Window.partitionBy("ticker")
+    placed = both.withColumns({"trading_day": F.min("_priced").over(ahead), "_first": F.min("_priced").over(whole)})
+    return (placed.where(F.col("_priced").isNull() & (F.col("day") >= F.col("_first")) & F.col("trading_day").isNotNull())
+            .select("ticker", "day", "trading_day"))
+
+
 def direction_table(prices: DataFrame, labels: DataFrame) -> DataFrame:
     """Per trading day: change since the day before, mean label of the news, and whether the next day's price is higher.
 
