@@ -8,6 +8,8 @@ Each job takes ``(spark, base_dir)``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -28,7 +30,7 @@ from panelcast.plans.feed_model_jobs import feed_matrix, fixed_scorer_prediction
 from panelcast.session import materialize, new_work_path, shared_dir
 from panelcast.sources.tables import read_table
 
-TRANSFORM_ORDER = ["raw", "log1p", "sqrt", "log1p_sqrt", "pow_0.25", "pow_2", "box_cox", "yeo_johnson"]
+TRANSFORM_ORDER = ["raw", "log1p", "sqrt", "log1p_sqrt", "pow_0.25", "pow_2", "box_cox", "yeo_johnson", "combined"]
 
 
 def _train_folds(panel: DataFrame, k: int = 5) -> DataFrame:
@@ -45,24 +47,26 @@ def univariate_cv_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def best_transform(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per feature, the variant (raw, five closed-form transforms, Box-Cox, Yeo-Johnson) with
-    the best cross-validated AUC; the others are marked unimportant.
-
-    A one-component SVD of a single column is the column itself up to sign, so the
-    raw variant stands for it.
-    """
-    panel = panel_with_splits(spark, base_dir)
-    raw = panel.select("feature", "month_end", F.lit("raw").alias("variant"), "value")
-    bank = FE.transform_bank(panel).select("feature", "month_end", F.col("transform").alias("variant"), "value")
-    bc = FE.power_transform(panel, "box_cox").select("feature", "month_end", F.lit("box_cox").alias("variant"), "value")
-    yj = FE.power_transform(panel, "yeo_johnson").select("feature", "month_end", F.lit("yeo_johnson").alias("variant"),
-                                                         "value")
-    variants, _ = materialize(raw.unionByName(bank).unionByName(bc).unionByName(yj), spark, "variants")
+    """Per feature, the variant that tells rising from falling months best, see ``transform_scores``."""
+    return transform_scores(spark, panel_with_splits(spark, base_dir))
+
+
+def transform_scores(spark: SparkSession, panel: DataFrame) -> DataFrame:
+    """Cross-validated AUC of nine variants of each feature: raw, five closed-form transforms, Box-Cox, Yeo-Johnson
+    and the first singular direction of those eight. The best is marked, the others are unimportant.
+    Features that never change while training have no Box-Cox or Yeo-Johnson variant."""
+    named = lambda df, name: df.select("feature", "month_end", name.alias("variant"), "value")
+    parts = [named(panel, F.lit("raw")), named(FE.transform_bank(panel), F.col("transform")),
+             *[named(FE.power_transform(panel, family), F.lit(family)) for family in ("box_cox", "yeo_johnson")]]
+    single, _ = materialize(reduce(DataFrame.unionByName, parts), spark, "variants")
+    months = panel.select("month_end", "split").distinct()
+    combined = FE.combined_variant(single.join(months, "month_end")).select("feature", "month_end", F.lit("combined").alias("variant"), "value")
     labels = _train_folds(panel).select("month_end", "target", "fold").distinct()
-    rows = variants.join(labels, "month_end").select(
-        F.concat_ws("|", "feature", "variant").alias("candidate"), "value", F.col("target").alias("label"), "fold")
-    scored = SE.univariate_cv_auc(rows).select(
-        F.split("candidate", r"\|")[0].alias("feature"), F.split("candidate", r"\|")[1].alias("variant"), "cv_auc")
+    rows = single.unionByName(combined).join(labels, "month_end").select(
+        F.struct("feature", "variant").alias("candidate"), "value", F.col("target").alias("label"), "fold")
+    ids = rows.withColumn("candidate", F.to_json("candidate"))
+    fields = F.from_json("candidate", "feature string, variant string")
+    scored = SE.gaussian_cv_auc(ids).select(fields.alias("c"), "cv_auc").select("c.*", "cv_auc")
     order = F.array_position(F.array(*[F.lit(v) for v in TRANSFORM_ORDER]), F.col("variant"))
     best = SE.best_per_group(scored.withColumn("o", order), "feature", "cv_auc", "o")
     return best.select("feature", "variant", "cv_auc", "best", (~F.col("best")).alias("unimportant"))
