@@ -2,8 +2,11 @@
 
 import datetime
 import random
+import threading
 
-from panelcast.plans.forecast_jobs import gated_pairs, reduce_families
+from pyspark.ml.classification import GBTClassifier
+
+from panelcast.plans.forecast_jobs import PRESETS, gated_pairs, importance_ranking, reduce_families
 
 
 def _panel(spark, features):
@@ -29,3 +32,20 @@ def test_a_formula_that_repeats_a_feature_and_adds_no_score_is_not_accepted(spar
     panel = _panel(spark, {"a": lambda i: i % 2 + 0.001 * noise[i], "b": lambda i: 0.001 * noise[-i]})
     found = gated_pairs(spark, panel)[0].collect()
     assert found and all(r["accepted"] == (r["max_abs_corr"] < 0.9) for r in found)
+
+
+def _meet(monkeypatch, parties):
+    """Boosted fits wait for each other, so they end only if ``parties`` of them run at the same time."""
+    gate, fit = threading.Barrier(parties, timeout=60), GBTClassifier.fit
+
+    def waiting(self, rows):
+        gate.wait()
+        return fit(self.setMaxIter(1), rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", waiting)
+
+
+def test_boosted_presets_are_fitted_side_by_side(spark, monkeypatch):
+    _meet(monkeypatch, len(PRESETS))
+    ranked = importance_ranking(spark, _panel(spark, {"a": lambda i: i % 2, "b": lambda i: i % 7}), n=1)
+    assert {(r["preset"], r["feature"]) for r in ranked.collect()} == {(p, "a") for p in [*PRESETS, "union"]}
