@@ -6,7 +6,7 @@ import threading
 
 from pyspark.ml.classification import GBTClassifier
 
-from panelcast.plans.forecast_jobs import PRESETS, gated_pairs, importance_ranking, reduce_families
+from panelcast.plans.forecast_jobs import PRESETS, gated_pairs, importance_ranking, predict_roster, reduce_families
 
 
 def _panel(spark, features):
@@ -49,3 +49,10 @@ def test_boosted_presets_are_fitted_side_by_side(spark, monkeypatch):
     _meet(monkeypatch, len(PRESETS))
     ranked = importance_ranking(spark, _panel(spark, {"a": lambda i: i % 2, "b": lambda i: i % 7}), n=1)
     assert {(r["preset"], r["feature"]) for r in ranked.collect()} == {(p, "a") for p in [*PRESETS, "union"]}
+
+
+def test_roster_members_are_fitted_side_by_side(spark, monkeypatch):
+    _meet(monkeypatch, len(PRESETS))
+    matrix = _panel(spark, {"a": lambda i: i % 2, "b": lambda i: i % 7}).withColumnRenamed("target", "label")
+    found = {(r["model"], r["month_end"]): r for r in predict_roster(spark, matrix).collect()}
+    assert len(found) == 60 * 6 and all(0 <= r["p"] <= 1 for r in found.values())
