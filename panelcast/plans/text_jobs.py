@@ -17,14 +17,15 @@ def word_weight_sentiment(spark: SparkSession, base_dir: str, column: str = "bod
                           model_path: str | None = None) -> DataFrame:
     """Label every article with a ready three-class model: a table of word weights, or a saved pipeline.
 
-    Stories with several tickers are one article; their text is read once.
+    Stories with several tickers are one article; their text is cleaned and read once.
     """
-    articles = news.articles(read_table(spark, base_dir, "stories"))
-    texts = articles.groupBy("article_id").agg(F.first(column).alias("text"))
-    texts, _ = materialize(texts, spark, "texts")
+    articles = news.tagged_articles(read_table(spark, base_dir, "stories")).where(F.size("tickers") > 0)
+    texts, _ = materialize(articles.select("article_id", F.col(column).alias("text")), spark, "texts")
     if model_path:
         return saved_model_logits(texts, model_path, "article_id", "text")
-    return word_weight_logits(texts, default_weights(spark) if weights is None else weights, "article_id", "text")
+    # Written, the table has a known size: a small one is sent to the words, which then need no shuffle.
+    weights, _ = materialize(default_weights(spark) if weights is None else weights, spark, "word-weights")
+    return word_weight_logits(texts, weights, "article_id", "text")
 
 
 def align_texts(texts: DataFrame, target: DataFrame, max_null_share: float = 0.2) -> DataFrame:

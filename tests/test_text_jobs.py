@@ -50,3 +50,8 @@ def test_wide_tables_hold_every_cell(spark):
     tables = [spark.read.parquet(p) for p in paths]
     assert [t.columns[2:] for t in tables] == [["a", "b"], ["c", "t1"], ["t2"]]
     assert [tuple(r) for r in tables[1].orderBy("month_end").collect()] == [(m, m % 2, float(m), "body") for m in range(3)]
+
+
+def test_words_meet_the_default_model_without_a_shuffle(spark, sf_dir):
+    plan = J.word_weight_sentiment(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [word" in plan and "SortMergeJoin [word" not in plan
