@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Mapping
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +26,16 @@ MAX_TRIES = 5
 # --- trainable classifier ----------------------------------------------------------------
 
 def text_classifier_pipeline(num_features: int = 1 << 18) -> Pipeline:
-    """Tokenise the whole text, hash, weight by IDF, multinomial logistic."""
+    """Tokenise the whole text, hash, weight by IDF, multinomial logistic.
+
+    Hash buckets that never vary would get coefficient 0. They are left out before the fit, whose
+    every step passes a number per bucket and class from each task to the driver.
+    """
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", minTokenLength=2),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="weighted", minDocFreq=2),
+        VarianceThresholdSelector(featuresCol="weighted", outputCol="features", varianceThreshold=0.0),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                            regParam=0.01, maxIter=100),
     ])

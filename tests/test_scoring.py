@@ -64,3 +64,10 @@ def test_text_classifier_learns_planted_words(spark):
                                  "id int, text string")
     got = {r.id: r.label for r in classify_texts(test, path).collect()}
     assert got == {1: 2, 2: 0, 3: 1}
+
+
+def test_the_text_classifier_fits_only_buckets_that_vary(spark, tmp_path):
+    from panelcast.operators.scoring import fit_text_classifier
+    rows = [("the price rose", 2), ("the price fell", 0), ("the price held", 1)] * 3
+    model = fit_text_classifier(spark.createDataFrame(rows, "text string, label int"), str(tmp_path / "model"))
+    assert model.stages[-1].numFeatures == 3
