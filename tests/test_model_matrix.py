@@ -4,8 +4,10 @@ import datetime
 import random
 import threading
 
+import numpy as np
 from pyspark.ml.classification import GBTClassifier
 
+from panelcast.operators import features as FE
 from panelcast.plans.forecast_jobs import PRESETS, gated_pairs, importance_ranking, predict_roster, reduce_families
 
 
@@ -56,3 +58,16 @@ def test_roster_members_are_fitted_side_by_side(spark, monkeypatch):
     matrix = _panel(spark, {"a": lambda i: i % 2, "b": lambda i: i % 7}).withColumnRenamed("target", "label")
     found = {(r["model"], r["month_end"]): r for r in predict_roster(spark, matrix).collect()}
     assert len(found) == 60 * 6 and all(0 <= r["p"] <= 1 for r in found.values())
+
+
+def test_many_series_are_projected_without_products_of_all_their_pairs(spark, monkeypatch):
+    rng, sizes, gram = np.random.default_rng(5), [], FE.gram_matrix
+    monkeypatch.setattr(FE, "gram_matrix", lambda rows, k: sizes.append(k) or gram(rows, k))
+    level = rng.normal(2, 1, 60)
+    series = {f"f{i:03d}": level * (i + 1) + rng.normal(0, 0.1, 60) for i in range(70)}
+    found, loadings = FE.rank1_projection(_panel(spark, {name: values.__getitem__ for name, values in series.items()}), list(series))
+    matrix = np.array(list(series.values())).T
+    expected = np.linalg.svd(matrix[:50])[2][0]
+    expected *= np.sign(expected[np.argmax(np.abs(expected))])
+    assert sizes == [50] and np.allclose(loadings, expected)
+    assert np.allclose([r["value"] for r in found.orderBy("month_end").collect()], matrix @ expected)
